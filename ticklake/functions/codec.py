@@ -52,10 +52,10 @@ def decode_ticks(records: DataFrame, value: str = "value", keep: tuple[str, ...]
     """Topic records to stored ticks: the five fields plus `timestamp` read from event_time.
 
     One row per record; `keep` names record columns carried along (such as partition and
-    offset).
+    offset), and `_raw` holds the value's text.
     """
     raw = records.select(*keep, utf8_text(F.col(value)).alias("_raw"))
-    ticks = raw.select(*keep, *decode_json_ticks(F.col("_raw")))
+    ticks = raw.select(*keep, "_raw", *decode_json_ticks(F.col("_raw")))
     return ticks.withColumn("timestamp", parse_event_time(F.col("event_time")))
 
 

@@ -56,3 +56,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def table_name(folder: str) -> str:
+    """A catalog table name derived from a run folder made by `work_dir`."""
+    return "ticks_" + "".join(ch if ch.isalnum() else "_" for ch in folder.rstrip("/").rsplit("/", 1)[-1])
