@@ -16,15 +16,20 @@ def _texts() -> dict[str, str]:
 
 
 def reference_sql() -> dict[str, str]:
-    """Job name -> DuckDB SQL over the tables."""
-    texts = _texts()
-    parts = {name[1:]: text.strip().rstrip(";") for name, text in texts.items() if name.startswith("_")}
-    out = {}
-    for name, text in texts.items():
-        if name.startswith("_"):
-            continue
-        sql = text
-        for part, body in parts.items():
-            sql = sql.replace("{" + part + "}", body)
-        out[name] = sql.strip().rstrip(";")
-    return out
+    """Job name -> DuckDB SQL over the tables.
+
+    `{name}` splices the shared piece `_name.sql`, or the SQL of job `name`.
+    """
+    texts = {name: text.strip().rstrip(";") for name, text in _texts().items()}
+    pieces = {(name[1:] if name.startswith("_") else name): text for name, text in texts.items()}
+
+    def expand(sql: str, depth: int = 0) -> str:
+        if depth > 10:
+            raise ValueError("reference SQL pieces nest too deeply")
+        out = sql
+        for name, body in pieces.items():
+            if "{" + name + "}" in out:
+                out = out.replace("{" + name + "}", expand(body, depth + 1))
+        return out
+
+    return {name: expand(text) for name, text in texts.items() if not name.startswith("_")}
