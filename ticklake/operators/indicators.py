@@ -91,17 +91,21 @@ def choose_bucket_seconds(
 ) -> int:
     """A power-of-two bucket width that holds about `target_rows` of the densest key.
 
-    Runs one small aggregate job (two columns, combined map-side) and returns a scalar.
+    A key's density is its row count over the whole table's time span, so a handful of
+    rows close together does not pass for a hot key. Runs one small aggregate job (two
+    columns, combined map-side) and returns a scalar.
     """
-    per_key = (
+    stats = (
         ticks.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
         .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n"), F.min(time).alias("lo"), F.max(time).alias("hi"))
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            ((F.unix_micros(F.max(time)) - F.unix_micros(F.min(time))) / 1e6 + 1).alias("span"),
+            F.max("n").alias("n"),
+            ((F.unix_micros(F.max("hi")) - F.unix_micros(F.min("lo"))) / 1e6 + 1).alias("span"),
         )
+        .first()
     )
-    rate = per_key.agg(F.max(F.col("n") / F.col("span")).alias("rate")).first()["rate"]
+    rate = stats["n"] / stats["span"] if stats["n"] else None
     if not rate:
         return max_seconds
     width = target_rows / rate
