@@ -223,7 +223,7 @@ def windowed_price_stream(spark: SparkSession, folder: str) -> DataFrame:
         available_now=True,
     )
     query.awaitTermination()
-    return windowed.final_windows(spark.read.parquet(f"{base}/updates"))
+    return windowed.final_windows(windowed.update_log(spark.read.parquet(f"{base}/updates")))
 
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators.aggregates import latest_prices
+from ticklake.streaming.batches import append_batch
 
 
 def latest_prices_stream(ticks: DataFrame) -> DataFrame:
@@ -30,12 +31,13 @@ def start_latest_prices(
 ) -> StreamingQuery:
     """Keep `out_path` holding the current latest prices, rewritten after each batch.
 
-    Each batch writes to its own folder and the table is that folder, so a reader never
-    sees a half-written table; a replayed batch rewrites the same folder.
+    Each batch appends a full snapshot tagged with its batch id; readers take the newest
+    committed snapshot (`current_latest`), so a reader never sees a half-written table and
+    a replayed batch only adds a newer copy of the same snapshot.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        append_batch(batch, out_path, batch_id)
 
     writer = latest.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -47,5 +49,7 @@ def start_latest_prices(
 
 def current_latest(snapshots: DataFrame) -> DataFrame:
     """The newest snapshot written by `start_latest_prices`."""
-    newest = snapshots.agg(F.max("batch")).scalar()
-    return snapshots.filter(F.col("batch") == newest).select("symbol", "timestamp", "price")
+    newest_batch = snapshots.agg(F.max("batch_id")).scalar()
+    last = snapshots.filter(F.col("batch_id") == newest_batch)
+    newest_write = last.agg(F.max("write_id")).scalar()
+    return last.filter(F.col("write_id") == newest_write).select("symbol", "timestamp", "price")

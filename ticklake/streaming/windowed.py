@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators.aggregates import windowed_avg
+from ticklake.streaming.batches import append_batch, committed_batches
 
 
 def windowed_price_stream(
@@ -26,10 +27,7 @@ def windowed_price_stream(
 def _emit(log_path: str | None, console_rows: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         if log_path:
-            # One folder per batch, overwritten on replay, so a restarted batch is idempotent.
-            batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{log_path}/batch={batch_id}"
-            )
+            append_batch(batch, log_path, batch_id)
         if console_rows:
             print(f"-------- window updates, batch {batch_id} --------")
             batch.orderBy("window_start", "symbol").show(console_rows, truncate=False)
@@ -57,9 +55,14 @@ def start_windowed_stream(
     return writer.start()
 
 
-def final_windows(update_log: DataFrame) -> DataFrame:
-    """Each window's last emitted value, from an update log."""
-    return update_log.groupBy("window_start", "window_end", "symbol").agg(
+def update_log(written: DataFrame) -> DataFrame:
+    """The update log as emitted: one row per window update, each batch once."""
+    return committed_batches(written)
+
+
+def final_windows(log: DataFrame) -> DataFrame:
+    """Each window's last emitted value, from an update log (see `update_log`)."""
+    return log.groupBy("window_start", "window_end", "symbol").agg(
         F.max_by("avg_price", "batch_id").alias("avg_price")
     )
 
