@@ -2,6 +2,7 @@
 
 from ticklake.functions.codec import (
     all_fields_null,
+    coerce_ticks,
     decode_json_ticks,
     decode_ticks,
     encode_ticks,
@@ -10,6 +11,7 @@ from ticklake.functions.codec import (
     parse_any_json,
     tick_json,
     utf8_text,
+    with_event_time,
 )
 from ticklake.functions.text import fixed, money
 from ticklake.functions.timeparse import clock_label, format_event_time, parse_event_time
@@ -17,6 +19,7 @@ from ticklake.functions.timeparse import clock_label, format_event_time, parse_e
 __all__ = [
     "all_fields_null",
     "clock_label",
+    "coerce_ticks",
     "decode_json_ticks",
     "decode_ticks",
     "encode_ticks",
@@ -29,4 +32,5 @@ __all__ = [
     "parse_event_time",
     "tick_json",
     "utf8_text",
+    "with_event_time",
 ]

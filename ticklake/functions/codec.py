@@ -115,3 +115,16 @@ def finite_or_null(c: Column) -> Column:
 def known_price(c: Column) -> Column:
     """A price that is neither NULL nor NaN (infinite prices count as known)."""
     return c.isNotNull() & ~F.isnan(c)
+
+
+def with_event_time(ticks: DataFrame, src: str = "event_time", dest: str = "timestamp") -> DataFrame:
+    """Add (or replace) `timestamp` parsed from the event-time text as UTC; keeps the text."""
+    return ticks.withColumn(dest, parse_event_time(F.col(src)))
+
+
+def coerce_ticks(ticks: DataFrame) -> DataFrame:
+    """Retype ticks read from loosely typed storage: `timestamp` from event_time, `price`
+    and `volume` as doubles (text that is not a number becomes NULL, never an error)."""
+    return with_event_time(ticks).withColumns(
+        {"price": F.col("price").try_cast("double"), "volume": F.col("volume").try_cast("double")}
+    )

@@ -9,8 +9,15 @@ from ticklake.operators.aggregates import (
     watchlist,
     windowed_avg,
 )
-from ticklake.operators.indicators import add_indicators, choose_bucket_seconds, full_history_indicators
-from ticklake.operators.quotes import quotes_to_ticks, rejected_quotes
+from ticklake.operators.indicators import (
+    add_indicators,
+    choose_bucket_seconds,
+    full_history_indicators,
+    returns,
+    sma,
+    volatility,
+)
+from ticklake.operators.quotes import explode_quotes, quotes_to_ticks, rejected_quotes
 from ticklake.operators.recent import chronological, newest_tick, recent, series
 
 __all__ = [
@@ -18,6 +25,7 @@ __all__ = [
     "choose_bucket_seconds",
     "chronological",
     "context_text",
+    "explode_quotes",
     "full_history_indicators",
     "latest_prices",
     "market_context",
@@ -26,7 +34,10 @@ __all__ = [
     "quotes_to_ticks",
     "recent",
     "rejected_quotes",
+    "returns",
     "series",
+    "sma",
+    "volatility",
     "watched_ticks",
     "watchlist",
     "windowed_avg",

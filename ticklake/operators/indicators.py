@@ -81,6 +81,21 @@ def add_indicators(
     return _with_indicators(df, w, n).select(*out_cols)
 
 
+def sma(ticks: DataFrame, n: int = 5, **kw) -> DataFrame:
+    """Input columns plus `sma`, the n-row moving average (see module doc)."""
+    return add_indicators(ticks, n, **kw).drop("ret", "volatility")
+
+
+def returns(ticks: DataFrame, fill: str | None = None, **kw) -> DataFrame:
+    """Input columns plus `ret`, the simple return on the previous row."""
+    return add_indicators(ticks, fill=fill, **kw).drop("sma", "volatility")
+
+
+def volatility(ticks: DataFrame, n: int = 5, fill: str | None = None, **kw) -> DataFrame:
+    """Input columns plus `volatility`, the sample deviation of the last n returns."""
+    return add_indicators(ticks, n, fill, **kw).drop("sma", "ret")
+
+
 def choose_bucket_seconds(
     ticks: DataFrame,
     target_rows: int = 2_000_000,
