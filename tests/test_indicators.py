@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ticklake.operators.indicators import add_indicators, full_history_indicators
 from ticklake.schema import STORED_TICK_SCHEMA
@@ -153,3 +154,15 @@ def grouped(rows):
     for t, price, *rest in rows:
         out.setdefault((t, price_order(price)), []).append(tuple(rest))
     return {k: sorted(v, key=lambda x: [(y is None, y or 0.0) for y in x]) for k, v in out.items()}
+
+
+@pytest.mark.parametrize("pad", [False, True])
+def test_auto_buckets_equal_plain_windows(spark, sf001, pad):
+    ticks = spark.read.parquet(f"{sf001}/price_ticks.parquet")
+    fill = "pad" if pad else None
+    split = full_history_indicators(ticks, fill=fill, target_rows=300)
+    plain = add_indicators(ticks, fill=fill)
+    rounded = [F.round(c, 9).alias(c) for c in ("sma", "ret", "volatility")]
+    cols = ["event_time", "symbol", "price", "volume", "source", "timestamp"]
+    assert split.count() == plain.count()
+    assert split.select(*cols, *rounded).exceptAll(plain.select(*cols, *rounded)).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ticklake.operators.indicators import full_history_indicators
 from ticklake.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -57,6 +58,12 @@ def test_quote_parsing_needs_no_shuffle(spark, sf001):
     assert "Exchange" not in plan(jobs.quotes_to_ticks_truncate(spark, sf001))
 
 
-def test_history_indicators_shuffle_by_symbol_and_bucket(spark, sf001):
-    text = plan(jobs.full_history_indicators(spark, sf001))
+def test_history_indicators_split_hot_symbols_into_buckets(spark, sf001):
+    ticks = spark.read.parquet(f"{sf001}/price_ticks.parquet")
+    text = plan(full_history_indicators(ticks, target_rows=500))
     assert "hashpartitioning(symbol" in text and "_bucket" in text
+
+
+def test_history_indicators_skip_the_halo_when_no_symbol_is_hot(spark, sf001):
+    ticks = spark.read.parquet(f"{sf001}/price_ticks.parquet")
+    assert "_bucket" not in plan(full_history_indicators(ticks, target_rows=10**9))

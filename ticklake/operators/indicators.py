@@ -102,9 +102,9 @@ def choose_bucket_seconds(
     key: str = "symbol",
     time: str = "timestamp",
     min_seconds: int = 1,
-    max_seconds: int = 2**25,
-) -> int:
-    """A power-of-two bucket width that holds about `target_rows` of the densest key.
+) -> int | None:
+    """A power-of-two bucket width that holds about `target_rows` of the densest key, or
+    None when even the densest key fits one bucket over the whole time span.
 
     A key's density is its row count over the whole table's time span, so a handful of
     rows close together does not pass for a hot key. Runs one small aggregate job (two
@@ -120,12 +120,10 @@ def choose_bucket_seconds(
         )
         .first()
     )
-    rate = stats["n"] / stats["span"] if stats["n"] else None
-    if not rate:
-        return max_seconds
-    width = target_rows / rate
-    width = 2 ** int(math.floor(math.log2(max(width, 1.0))))
-    return int(min(max(width, min_seconds), max_seconds))
+    if not stats["n"] or stats["n"] <= target_rows:
+        return None
+    width = target_rows * stats["span"] / stats["n"]
+    return max(2 ** int(math.floor(math.log2(max(width, 1.0)))), min_seconds)
 
 
 def full_history_indicators(
@@ -142,10 +140,14 @@ def full_history_indicators(
     """Input columns plus `sma`, `ret`, `volatility` over each key's whole history.
 
     Work is spread over (key, time bucket) groups; `bucket_seconds` defaults to a width
-    that keeps about `target_rows` rows of the densest key per bucket.
+    that keeps about `target_rows` rows of the densest key per bucket. When no key has
+    more than `target_rows` rows, one window per key is already balanced enough and that
+    plan (no halo pass) is used.
     """
     if bucket_seconds is None:
         bucket_seconds = choose_bucket_seconds(ticks, target_rows, key, time)
+        if bucket_seconds is None:
+            return add_indicators(ticks, n, fill, key, value, time, tiebreak)
     out_cols = ticks.columns + ["sma", "ret", "volatility"]
     df = _prepare(ticks, key, value, time).withColumn(
         "_bucket", F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_seconds * 1_000_000))
