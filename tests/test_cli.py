@@ -25,3 +25,15 @@ def test_ingest_command_publishes_to_a_capture(spark, sf0001):
     records = spark.read.parquet(f"{base}/out")
     assert records.filter("key is not null").count() == 0
     assert records.count() > 0
+
+
+def test_republish_command_round_trips(spark, sf0001):
+    from ticklake.functions.codec import decode_ticks
+
+    base = tempfile.mkdtemp(prefix="ticklake-cli-")
+    ticks = os.path.join(sf0001, "price_ticks.parquet")
+    main(["republish", "--ticks", ticks, "--capture-out", f"{base}/out"])
+    back = decode_ticks(spark.read.parquet(f"{base}/out")).select("event_time", "symbol", "price", "volume", "source")
+    original = spark.read.parquet(ticks).select("event_time", "symbol", "price", "volume", "source")
+    assert back.count() == original.count()
+    assert back.exceptAll(original).count() == 0

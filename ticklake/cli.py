@@ -68,6 +68,7 @@ def main(argv: list[str] | None = None) -> None:
 
     p = sub.add_parser("inspect", help="print every topic message, schemaless")
     _topic_args(p)
+    p.add_argument("--checkpoint", default=None)
 
     p = sub.add_parser("ingest", help="publish ticks for stored or landing quote responses")
     p.add_argument("--responses", required=True, help="Parquet folder of responses")
@@ -80,6 +81,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--checkpoint", default=None)
     p.add_argument("--available-now", action="store_true")
 
+    p = sub.add_parser("republish", help="replay the tick table onto a topic")
+    p.add_argument("--ticks", required=True, help="tick table name or location")
+    p.add_argument("--kafka")
+    p.add_argument("--topic", default="quote_ticks")
+    p.add_argument("--capture-out", help="append records to this folder instead of Kafka")
+
     p = sub.add_parser("analyst", help="answer stored questions with a model, once")
     p.add_argument("--ticks", required=True, help="tick table name or location")
     p.add_argument("--questions", required=True, help="Parquet location of questions")
@@ -106,7 +113,7 @@ def main(argv: list[str] | None = None) -> None:
         ticks = storage.stored_ticks(_records(spark, args))
         query = latest.start_latest_prices(latest.latest_prices_stream(ticks), args.checkpoint, args.out, available_now=args.available_now)
     elif args.command == "inspect":
-        query = inspect.start_console(inspect.inspect_messages(_records(spark, args)))
+        query = inspect.start_console(inspect.inspect_messages(_records(spark, args)), checkpoint=args.checkpoint)
     elif args.command == "ingest":
         if not args.stream:
             ingest.publish_quotes(spark.read.parquet(args.responses), _sink(args), args.topic, args.source, args.on_error)
@@ -115,6 +122,9 @@ def main(argv: list[str] | None = None) -> None:
         query = ingest.start_quote_ingest(
             responses, _sink(args), args.topic, args.source, args.checkpoint, args.on_error, available_now=args.available_now
         )
+    elif args.command == "republish":
+        ingest.republish(read_ticks(spark, args.ticks), _sink(args), args.topic)
+        return
     else:
         factory = OpenAIChatFactory(model=args.model)
         prompts = dash.analyst_prompts(read_ticks(spark, args.ticks), spark.read.parquet(args.questions))

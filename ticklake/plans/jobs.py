@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.functions.codec import encode_ticks
 from ticklake.operators import aggregates, indicators, quotes
 from ticklake.operators.recent import newest_tick as newest_row
 from ticklake.plans import dashboard as dash
@@ -19,6 +18,7 @@ from ticklake.session import table_name, work_dir
 from ticklake.sources.sql import run_sql
 from ticklake.sources.tables import read_named, read_raw_files, read_ticks, table_path
 from ticklake.sources.topic import read_capture_stream
+from ticklake.streaming.ingest import republish
 from ticklake.streaming import ingest, inspect, latest, storage, windowed
 
 TICKS = "price_ticks"
@@ -121,8 +121,11 @@ def retime_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def republish_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored ticks encoded as topic message values, one per row."""
-    return encode_ticks(_ticks(spark, folder))
+    """Replay stored ticks onto a topic, one unkeyed message per row; returns the values
+    as published."""
+    capture = f"{work_dir(spark, 'republish')}/topic"
+    republish(_ticks(spark, folder), capture, TOPIC)
+    return spark.read.parquet(capture).select("value")
 
 
 def raw_file_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,14 @@ def inspect_messages(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", raw.alias("raw")).withColumn("payload", parse_any_json(F.col("raw")))
 
 
-def start_console(df: DataFrame, mode: str = "append", rows: int = 20, checkpoint: str | None = None) -> StreamingQuery:
-    """Print each batch to the console, untruncated."""
+ALL_ROWS = 2**31 - 1
+
+
+def start_console(df: DataFrame, mode: str = "append", rows: int = ALL_ROWS, checkpoint: str | None = None) -> StreamingQuery:
+    """Print each batch to the console, untruncated; every row unless `rows` caps it.
+
+    The console sink gathers each batch on the driver, so bound batches at the source
+    (`maxOffsetsPerTrigger`, `maxFilesPerTrigger`)."""
     writer = df.writeStream.outputMode(mode).format("console").option("truncate", "false").option("numRows", str(rows))
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
