@@ -16,7 +16,7 @@ from ticklake.plans import dashboard as dash
 from ticklake.schema import QUOTE_TICK_COLUMNS, STORED_TICK_COLUMNS
 from ticklake.session import table_name, work_dir
 from ticklake.sources.sql import run_sql
-from ticklake.sources.tables import read_named, read_raw_files, read_ticks, table_path
+from ticklake.sources.tables import read_named, read_raw_files, read_ticks, spread, table_path
 from ticklake.sources.topic import read_capture_stream
 from ticklake.streaming.ingest import republish
 from ticklake.streaming import ingest, inspect, latest, storage, windowed
@@ -46,6 +46,11 @@ def _ticks(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, TICKS)
 
 
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    # Parsing bodies is the costly part; spread a few large row groups over all cores.
+    return spread(read_named(spark, folder, RESPONSES))
+
+
 def full_history_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored tick with its symbol's 5-row SMA, return and 5-return volatility."""
     return indicators.full_history_indicators(_ticks(spark, folder))
@@ -145,12 +150,12 @@ def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quotes_to_ticks_truncate(spark: SparkSession, folder: str) -> DataFrame:
     """Responses to ticks under the original producer's first-error-stops rule."""
-    return quotes.quotes_to_ticks(read_named(spark, folder, RESPONSES), QUOTE_SOURCE, on_error="truncate")
+    return quotes.quotes_to_ticks(_responses(spark, folder), QUOTE_SOURCE, on_error="truncate")
 
 
 def rejected_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine list of dropped responses and quotes, written next to the topic output."""
-    rejected = quotes.rejected_quotes(read_named(spark, folder, RESPONSES))
+    rejected = quotes.rejected_quotes(_responses(spark, folder))
     out = f"{work_dir(spark, 'rejected_quotes')}/quarantine"
     rejected.write.parquet(out)
     return spark.read.parquet(out)
@@ -159,7 +164,7 @@ def rejected_quotes(spark: SparkSession, folder: str) -> DataFrame:
 def quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one tick message per valid quote; returns the published ticks read back."""
     capture = work_dir(spark, "quote_topic")
-    ingest.publish_quotes(read_named(spark, folder, RESPONSES), capture, TOPIC, QUOTE_SOURCE)
+    ingest.publish_quotes(_responses(spark, folder), capture, TOPIC, QUOTE_SOURCE)
     return ingest.decode_quote_messages(spark.read.parquet(capture)).select(*QUOTE_TICK_COLUMNS)
 
 
@@ -208,7 +213,7 @@ def tick_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def quotes_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Responses -> published tick messages -> checkpointed storage stream -> tick table."""
     base = work_dir(spark, "quotes_to_table")
-    ingest.publish_quotes(read_named(spark, folder, RESPONSES), f"{base}/topic", TOPIC, QUOTE_SOURCE)
+    ingest.publish_quotes(_responses(spark, folder), f"{base}/topic", TOPIC, QUOTE_SOURCE)
     records = read_capture_stream(spark, f"{base}/topic")
     return _store_stream(spark, records, base)
 

@@ -52,3 +52,16 @@ def ensure_table(
     """Create the six-column, unpartitioned tick table when it does not exist."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{where}")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over the cluster's cores before CPU-heavy per-row work.
+
+    A table stored as one or two large row groups scans in as many tasks; this deals its
+    rows round-robin over `min_partitions` (default: the default parallelism). Inputs that
+    already have that many partitions, as any large table does, are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
