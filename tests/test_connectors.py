@@ -79,3 +79,15 @@ def test_single_indicator_helpers(spark):
     assert [r.sma for r in sma(df).orderBy("timestamp").collect()] == [r.sma for r in full]
     assert [r.ret for r in returns(df).orderBy("timestamp").collect()] == [r.ret for r in full]
     assert [r.volatility for r in volatility(df).orderBy("timestamp").collect()] == [r.volatility for r in full]
+
+
+def test_capture_offsets_never_repeat(spark):
+    from ticklake.sources.topic import publish, topic_records
+
+    out = os.path.join(tempfile.mkdtemp(), "capture")
+    values = spark.createDataFrame([(b"a",), (b"b",), (b"c",)], "value binary").repartition(2)
+    for _ in range(3):
+        publish(topic_records(values, "t"), out)
+    records = spark.read.parquet(out)
+    assert records.count() == 9
+    assert records.select("partition", "offset").distinct().count() == 9
