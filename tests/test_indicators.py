@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ticklake.operators.indicators import add_indicators, full_history_indicators
+from ticklake.operators.indicators import _history_stats, add_indicators, full_history_indicators
 from ticklake.schema import STORED_TICK_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
@@ -166,3 +166,42 @@ def test_auto_buckets_equal_plain_windows(spark, sf001, pad):
     cols = ["event_time", "symbol", "price", "volume", "source", "timestamp"]
     assert split.count() == plain.count()
     assert split.select(*cols, *rounded).exceptAll(plain.select(*cols, *rounded)).count() == 0
+
+
+@pytest.mark.parametrize("pad", [False, True])
+def test_collapsed_copies_equal_plain_windows(spark, pad):
+    # A copy group holding most of one symbol's rows, plus copies of a null price.
+    rows = []
+    for i in range(40):
+        t = T0 + dt.timedelta(seconds=i)
+        price = None if i % 7 == 3 else float(1 + i % 5)
+        rows.append((t.isoformat(), "HOT", price, 1.0, "test", t))
+        rows.append((t.isoformat(), "COLD", float(i), 1.0, "test", t))
+    burst = T0 + dt.timedelta(seconds=20, milliseconds=500)
+    rows += [(burst.isoformat(), "HOT", 9.5, 2.0, "test", burst)] * 2500
+    rows += [(burst.isoformat(), "HOT", None, 2.0, "test", burst)] * 7
+    df = spark.createDataFrame(rows, STORED_TICK_SCHEMA)
+    fill = "pad" if pad else None
+    plain = add_indicators(df, fill=fill)
+    for width in (4, 64):
+        got = full_history_indicators(df, fill=fill, bucket_seconds=width, copies="collapse", chunk_rows=300)
+        rounded = [F.round(c, 9).alias(c) for c in ("sma", "ret", "volatility")]
+        cols = ["event_time", "symbol", "price", "volume", "source", "timestamp"]
+        assert got.count() == plain.count()
+        assert got.select(*cols, *rounded).exceptAll(plain.select(*cols, *rounded)).count() == 0
+
+
+def test_copy_heavy_input_is_detected(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [(t.isoformat(), "HOT", 1.0, 1.0, "test", t)] * 3000 + [
+        ((t + dt.timedelta(seconds=i)).isoformat(), "HOT", float(i), 1.0, "test", t + dt.timedelta(seconds=i)) for i in range(1, 100)
+    ]
+    df = spark.createDataFrame(rows, STORED_TICK_SCHEMA)
+    stats = _history_stats(df, "symbol", "timestamp")
+    assert stats["copies"] >= 1000
+    auto = full_history_indicators(df, target_rows=1000)
+    assert auto.count() == len(rows)
+    assert "_w" not in auto.columns
+    plain = add_indicators(df)
+    rounded = [F.round(c, 9).alias(c) for c in ("sma", "ret", "volatility")]
+    assert auto.select("price", *rounded).exceptAll(plain.select("price", *rounded)).count() == 0

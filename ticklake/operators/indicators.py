@@ -96,6 +96,36 @@ def volatility(ticks: DataFrame, n: int = 5, fill: str | None = None, **kw) -> D
     return add_indicators(ticks, n, fill, **kw).drop("sma", "ret")
 
 
+def _history_stats(ticks: DataFrame, key: str, time: str):
+    """One small aggregate job (combined map-side): the densest key's row count, the
+    table's time span, and the most rows any key could save by collapsing exact copies
+    (estimated with HyperLogLog, counted only where copies are a fifth of the key)."""
+    cols = [F.col(c) for c in ticks.columns]
+    per_key = (
+        ticks.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(time).alias("lo"),
+            F.max(time).alias("hi"),
+            F.approx_count_distinct(F.xxhash64(*cols)).alias("d"),
+        )
+    )
+    copies = F.col("n") - F.col("d")
+    return per_key.agg(
+        F.max("n").alias("n"),
+        ((F.unix_micros(F.max("hi")) - F.unix_micros(F.min("lo"))) / 1e6 + 1).alias("span"),
+        F.max(F.when(copies >= F.col("n") * 0.2, copies)).alias("copies"),
+    ).first()
+
+
+def _width(stats, target_rows: int, min_seconds: int = 1) -> int | None:
+    if not stats["n"] or stats["n"] <= target_rows:
+        return None
+    width = target_rows * stats["span"] / stats["n"]
+    return max(2 ** int(math.floor(math.log2(max(width, 1.0)))), min_seconds)
+
+
 def choose_bucket_seconds(
     ticks: DataFrame,
     target_rows: int = 2_000_000,
@@ -107,23 +137,36 @@ def choose_bucket_seconds(
     None when even the densest key fits one bucket over the whole time span.
 
     A key's density is its row count over the whole table's time span, so a handful of
-    rows close together does not pass for a hot key. Runs one small aggregate job (two
-    columns, combined map-side) and returns a scalar.
+    rows close together does not pass for a hot key.
     """
-    stats = (
-        ticks.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(time).alias("lo"), F.max(time).alias("hi"))
-        .agg(
-            F.max("n").alias("n"),
-            ((F.unix_micros(F.max("hi")) - F.unix_micros(F.min("lo"))) / 1e6 + 1).alias("span"),
-        )
-        .first()
-    )
-    if not stats["n"] or stats["n"] <= target_rows:
-        return None
-    width = target_rows * stats["span"] / stats["n"]
-    return max(2 ** int(math.floor(math.log2(max(width, 1.0)))), min_seconds)
+    return _width(_history_stats(ticks, key, time), target_rows, min_seconds)
+
+
+def _collapse_copies(df: DataFrame, n: int) -> DataFrame:
+    """Exact copies as one row with a count `_m` (combined map-side), re-spread into at
+    most n+1 virtual rows `_j`; the last carries weight `_w` = the remaining copies.
+
+    Copies after the n-th have the same indicators as the n-th (same price, return 0, a
+    window of equal returns), so windows over virtual rows are exact.
+    """
+    collapsed = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
+    virtual = collapsed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.least("_m", F.lit(n + 1)) - 1)).alias("_j"))
+    return virtual.withColumn("_w", F.when(F.col("_j") == n, F.col("_m") - n).otherwise(F.lit(1)).cast("long")).drop("_m")
+
+
+def _expand(weighted: DataFrame, out_cols: list[str], chunk: int) -> DataFrame:
+    """Virtual rows back to one row per copy. The (small) table of weighted rows is cut
+    into chunks of at most `chunk` rows and dealt over the cluster before expanding, so a
+    huge copy group is produced by many tasks."""
+    weighted = weighted.checkpoint()
+    single = weighted.filter(F.col("_w") == 1).select(*out_cols)
+    heavy = weighted.filter(F.col("_w") > 1)
+    pieces = heavy.select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_w") / chunk).cast("long") - 1)).alias("_c")
+    ).withColumn("_cw", F.least(F.lit(chunk).cast("long"), F.col("_w") - F.col("_c") * chunk))
+    spread = pieces.repartition(weighted.sparkSession.sparkContext.defaultParallelism)
+    many = spread.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_cw"))).alias("_k")).select(*out_cols)
+    return single.unionByName(many)
 
 
 def full_history_indicators(
@@ -136,6 +179,8 @@ def full_history_indicators(
     value: str = "price",
     time: str = "timestamp",
     tiebreak: tuple[str, ...] = DEFAULT_TIEBREAK,
+    copies: str = "auto",
+    chunk_rows: int = 1_000_000,
 ) -> DataFrame:
     """Input columns plus `sma`, `ret`, `volatility` over each key's whole history.
 
@@ -143,18 +188,33 @@ def full_history_indicators(
     that keeps about `target_rows` rows of the densest key per bucket. When no key has
     more than `target_rows` rows, one window per key is already balanced enough and that
     plan (no halo pass) is used.
+
+    `copies`: `"auto"` collapses exact copies first when some key holds many of them (a
+    copy group cannot be cut by time), `"collapse"` always, `"keep"` never.
     """
-    if bucket_seconds is None:
-        bucket_seconds = choose_bucket_seconds(ticks, target_rows, key, time)
+    if copies not in ("auto", "collapse", "keep"):
+        raise ValueError("copies must be 'auto', 'collapse' or 'keep'")
+    collapse = copies == "collapse"
+    if bucket_seconds is None or copies == "auto":
+        stats = _history_stats(ticks, key, time)
+        collapse = collapse or (copies == "auto" and (stats["copies"] or 0) >= min(target_rows, stats["n"] or 0) > 0)
         if bucket_seconds is None:
-            return add_indicators(ticks, n, fill, key, value, time, tiebreak)
+            bucket_seconds = _width(stats, target_rows)
+            if bucket_seconds is None and not collapse:
+                return add_indicators(ticks, n, fill, key, value, time, tiebreak)
+            bucket_seconds = bucket_seconds or 2**40
     out_cols = ticks.columns + ["sma", "ret", "volatility"]
     df = _prepare(ticks, key, value, time).withColumn(
         "_bucket", F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_seconds * 1_000_000))
     )
+    order = _order_cols(time, tiebreak, ticks.columns)
+    carried = ["_w"] if collapse else []
+    if collapse:
+        df = _collapse_copies(df, n)
+        order = order + [F.col("_j")]
 
     # Pass 1: inside each bucket.
-    w = Window.partitionBy(key, "_bucket").orderBy(*_order_cols(time, tiebreak, ticks.columns))
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     df = _with_base(df, w, "_p", fill)
     df = df.withColumns(
@@ -170,15 +230,16 @@ def full_history_indicators(
     head = F.col("_rn") <= F.col("_lead") + n
     tail = F.col("_rows") - F.col("_rn") < n
 
-    settled = inside.filter(~head).select(*out_cols)
+    settled = inside.filter(~head).select(*out_cols, *carried)
 
     # Pass 2: the halo, a few rows per bucket, one window per key in bucket order. Every
     # head row finds its n predecessors here, and the last row of each earlier bucket
     # carries its forward-filled price.
     halo = inside.filter(head | tail).select(
-        *ticks.columns, "_p", "_bucket", "_rn", F.col("_base").alias("_inner"), head.alias("_head")
+        *ticks.columns, *carried, "_p", "_bucket", "_rn", F.col("_base").alias("_inner"), head.alias("_head")
     )
     wh = Window.partitionBy(key).orderBy("_bucket", "_rn")
     halo = _with_base(halo, wh, "_inner", fill)
-    repaired = _with_indicators(halo, wh, n).filter(F.col("_head")).select(*out_cols)
-    return settled.unionByName(repaired)
+    repaired = _with_indicators(halo, wh, n).filter(F.col("_head")).select(*out_cols, *carried)
+    result = settled.unionByName(repaired)
+    return _expand(result, out_cols, chunk_rows) if collapse else result
