@@ -37,3 +37,11 @@ def test_republish_command_round_trips(spark, sf0001):
     original = spark.read.parquet(ticks).select("event_time", "symbol", "price", "volume", "source")
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0
+
+
+def test_dashboard_command_writes_every_output(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="ticklake-cli-")
+    main(["dashboard", "--ticks", os.path.join(sf0001, "price_ticks.parquet"), "--coins", os.path.join(sf0001, "coins.parquet"), "--out", f"{base}/board"])
+    assert spark.read.parquet(f"{base}/board/rows").count() > 0
+    assert spark.read.parquet(f"{base}/board/tiles").count() == 3
+    assert spark.read.parquet(f"{base}/board/volatility_series").columns == ["timestamp", "clock", "symbol", "volatility"]

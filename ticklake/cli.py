@@ -81,6 +81,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--checkpoint", default=None)
     p.add_argument("--available-now", action="store_true")
 
+    p = sub.add_parser("dashboard", help="write the dashboard's rows, tiles and chart series")
+    p.add_argument("--ticks", required=True, help="tick table name or location")
+    p.add_argument("--coins", required=True, help="Parquet location of the coin table")
+    p.add_argument("--out", required=True, help="folder for rows/, tiles/ and the series")
+    p.add_argument("--rows", type=int, default=200)
+
     p = sub.add_parser("republish", help="replay the tick table onto a topic")
     p.add_argument("--ticks", required=True, help="tick table name or location")
     p.add_argument("--kafka")
@@ -122,6 +128,11 @@ def main(argv: list[str] | None = None) -> None:
         query = ingest.start_quote_ingest(
             responses, _sink(args), args.topic, args.source, args.checkpoint, args.on_error, available_now=args.available_now
         )
+    elif args.command == "dashboard":
+        board = dash.dashboard(read_ticks(spark, args.ticks), spark.read.parquet(args.coins), args.rows)
+        for name in ("rows", "tiles", "price_series", "volume_series", "volatility_series"):
+            getattr(board, name).write.mode("errorifexists").parquet(f"{args.out}/{name}")
+        return
     elif args.command == "republish":
         ingest.republish(read_ticks(spark, args.ticks), _sink(args), args.topic)
         return
