@@ -1,6 +1,6 @@
 """Tick message codec: bytes on the topic to typed ticks, and ticks back to bytes.
 
-Decoding rules (the storage job's contract with producers):
+Decoding rules (what the storage job expects from producers):
 
 * the value is read as UTF-8, invalid bytes becoming U+FFFD;
 * it must be one JSON object; anything else (null, empty, invalid, an array, a scalar)

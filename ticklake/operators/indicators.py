@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.codec import finite_or_null
+from ticklake.session import checkpoint_root
 
 DEFAULT_TIEBREAK = ("price", "volume", "event_time", "source")
 
@@ -158,6 +159,7 @@ def _expand(weighted: DataFrame, out_cols: list[str], chunk: int) -> DataFrame:
     """Virtual rows back to one row per copy. The (small) table of weighted rows is cut
     into chunks of at most `chunk` rows and dealt over the cluster before expanding, so a
     huge copy group is produced by many tasks."""
+    checkpoint_root(weighted.sparkSession)
     weighted = weighted.checkpoint()
     single = weighted.filter(F.col("_w") == 1).select(*out_cols)
     heavy = weighted.filter(F.col("_w") > 1)

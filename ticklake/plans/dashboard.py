@@ -3,7 +3,7 @@ the analyst's answers, as one lazy plan of DataFrames.
 
 The newest N rows are chosen by stored timestamp across all symbols (a top-k, no
 shuffle), then re-timed from their event_time text read as UTC. Indicators warm up inside
-that slice; older history is ignored, as on the original page.
+that slice; older history is ignored, so the page shows what its own rows support.
 """
 
 from __future__ import annotations

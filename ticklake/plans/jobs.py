@@ -149,7 +149,7 @@ def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quotes_to_ticks_truncate(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses to ticks under the original producer's first-error-stops rule."""
+    """Responses to ticks where the first bad quote also drops the rest of its response."""
     return quotes.quotes_to_ticks(_responses(spark, folder), QUOTE_SOURCE, on_error="truncate")
 
 

@@ -31,8 +31,8 @@ def read_ticks(spark: SparkSession, table_or_path: str) -> DataFrame:
 def read_raw_files(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
     """Every Parquet data file under a folder, recursively, ignoring any table metadata.
 
-    This is how the original dashboard read the tick table; it also sees files that the
-    table never committed. Prefer `read_ticks`.
+    Unlike `read_ticks` it also sees files that the table never committed (orphans of
+    failed or replaced writes); use it to inspect a folder, not to analyse ticks.
     """
     return (
         spark.read.option("recursiveFileLookup", "true")
