@@ -20,6 +20,7 @@ def decode_one(spark, value):
 
 
 def test_bad_messages_give_all_null_ticks(spark):
+    # Deliberately corrupted messages, made up for the test.
     for value in [b"{oops", b"", None, b"null", b"[1,2]", b'"text"', b"123", b"{'symbol':'A'}", b'{"type":"heartbeat"}']:
         row = decode_one(spark, value)
         assert all(row[f] is None for f in TICK_SCHEMA.fieldNames()), value
@@ -37,6 +38,7 @@ def test_field_rules(spark):
 
 
 def test_invalid_utf8_is_replaced(spark):
+    # Invalid UTF-8 bytes made up for the test.
     df = spark.createDataFrame([(bytearray(b'{"symbol":"A\xffB","price":1}'),)], "value binary")
     assert df.select(utf8_text(F.col("value")).alias("t")).first().t == '{"symbol":"A�B","price":1}'
     assert decode_ticks(df).first().symbol == "A�B"

@@ -59,6 +59,7 @@ def test_sql_errors_are_raised(spark):
 
 
 def test_explode_quotes_keeps_order(spark):
+    # Responses made up for the test.
     rows = [(1, dt.datetime(2024, 1, 1), "p", 200, "c,a,b", '{"c":{"usd":1},"a":5,"b":null}'), (2, dt.datetime(2024, 1, 1), "p", 200, "", "nope")]
     got = [(r.response_id, r.pos, r.coin_id, r.stats) for r in explode_quotes(spark.createDataFrame(rows, QUOTE_RESPONSE_SCHEMA)).collect()]
     assert got == [(1, 0, "c", '{"usd":1}'), (1, 1, "a", "5"), (1, 2, "b", None)]
