@@ -86,3 +86,15 @@ def test_demo_answers_ignore_question_text(spark):
     summary = spark.createDataFrame([("fixed text",)], "summary string")
     got = {r.question_id: r.summary for r in demo_answers(questions(spark), summary).collect()}
     assert got == {1: "fixed text", 2: "fixed text", 3: "fixed text", 4: "fixed text"}
+
+
+def test_saved_replies_are_reused(spark):
+    scratch = tempfile.mkdtemp()
+    log = os.path.join(scratch, "calls")
+    record = "file://" + os.path.join(scratch, "record")
+    prompts = build_prompts(questions(spark), context(spark))
+    first = {r.question_id: (r.answer, r.error) for r in complete(prompts, ScriptedFactory(log), record=record).collect()}
+    calls = open(log).read().count("call")
+    again = {r.question_id: (r.answer, r.error) for r in complete(prompts, ScriptedFactory(log), 2, record=record).collect()}
+    assert again == first
+    assert open(log).read().count("call") == calls == 3

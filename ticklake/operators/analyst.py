@@ -11,7 +11,9 @@ DataFrame and a recomputation would call the model again.
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
@@ -74,40 +76,87 @@ def demo_answers(questions: DataFrame, summary: DataFrame) -> DataFrame:
     return questions.select("question_id", summary.select("summary").scalar().alias("summary"))
 
 
-def _answer_partition(factory: Callable[[], ChatClient]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+class CallRecord:
+    """Saved replies, one small JSON file per question id, on any Arrow file system.
+
+    A task looks a question up before calling the model and saves the reply (or error)
+    right after, written to a temporary name and renamed into place, so a retried task
+    or a later run finds it and does not call again.
+    """
+
+    def __init__(self, uri: str):
+        from pyarrow import fs
+
+        self.fs, self.base = fs.FileSystem.from_uri(uri)
+        self.fs.create_dir(self.base, recursive=True)
+
+    def get(self, question_id) -> tuple[str | None, str | None] | None:
+        try:
+            with self.fs.open_input_stream(f"{self.base}/{question_id}.json") as fh:
+                saved = json.loads(fh.read().decode("utf-8"))
+            return saved["answer"], saved["error"]
+        except (FileNotFoundError, OSError):
+            return None
+
+    def put(self, question_id, answer: str | None, error: str | None) -> None:
+        tmp = f"{self.base}/.{question_id}.{uuid.uuid4().hex}.tmp"
+        with self.fs.open_output_stream(tmp) as fh:
+            fh.write(json.dumps({"answer": answer, "error": error}).encode("utf-8"))
+        self.fs.move(tmp, f"{self.base}/{question_id}.json")
+
+
+def _answer_partition(
+    factory: Callable[[], ChatClient], record_uri: str | None
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def ask(client_box: list, prompt: str) -> tuple[str | None, str | None]:
+        try:
+            if not client_box:
+                client_box.append(factory())
+            reply = client_box[0].complete(prompt)
+            if reply is None:
+                raise ValueError("the model returned no text")
+            return str(reply), None
+        except Exception as exc:  # each failed call becomes that row's error
+            return None, f"{type(exc).__name__}: {exc}"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = None
+        client_box: list = []
+        record = CallRecord(record_uri) if record_uri else None
         for pdf in batches:
             answers, errors = [], []
-            for prompt in pdf["prompt"]:
+            for qid, prompt in zip(pdf["question_id"], pdf["prompt"]):
                 if prompt is None or (isinstance(prompt, float) and pd.isna(prompt)):
-                    answers.append(None)
-                    errors.append("no question to answer")
-                    continue
-                try:
-                    if client is None:
-                        client = factory()
-                    reply = client.complete(prompt)
-                    if reply is None:
-                        raise ValueError("the model returned no text")
-                    answers.append(str(reply))
-                    errors.append(None)
-                except Exception as exc:  # each failed call becomes that row's error
-                    answers.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+                    answer, error = None, "no question to answer"
+                else:
+                    saved = record.get(qid) if record else None
+                    if saved is None:
+                        answer, error = ask(client_box, prompt)
+                        if record:
+                            record.put(qid, answer, error)
+                    else:
+                        answer, error = saved
+                answers.append(answer)
+                errors.append(error)
             yield pdf.assign(answer=answers, error=errors)[["question_id", "question", "prompt", "answer", "error"]]
 
     return run
 
 
-def complete(prompts: DataFrame, factory: Callable[[], ChatClient], concurrency: int | None = None) -> DataFrame:
+def complete(
+    prompts: DataFrame,
+    factory: Callable[[], ChatClient],
+    concurrency: int | None = None,
+    record: str | None = None,
+) -> DataFrame:
     """Add `answer` and `error` (exactly one is set) by calling the model once per row.
 
-    `concurrency` caps the number of tasks calling the model at once.
+    `concurrency` caps the number of tasks calling the model at once. With `record` (a
+    folder URI on storage all executors share), replies are saved per question id and
+    reused, so retried tasks and reruns do not call the model again.
     """
     if concurrency:
         prompts = prompts.repartition(concurrency, "question_id")
-    return prompts.mapInPandas(_answer_partition(factory), ANSWER_SCHEMA)
+    return prompts.mapInPandas(_answer_partition(factory, record), ANSWER_SCHEMA)
 
 
 def answer_once(
@@ -120,18 +169,26 @@ def answer_once(
     """Answer questions not yet answered at `out_path`, append them, and read all back.
 
     Reading back from storage means a later action never calls the model again, and a
-    rerun resumes: questions already answered are skipped. A retried task's files replace
-    the failed attempt's, so rows are not duplicated.
+    rerun resumes: questions already answered are skipped. Replies are also saved per
+    question as they arrive, so a retried task reuses them instead of calling again, and
+    a retried task's output files replace the failed attempt's, so rows are not duplicated.
     """
     try:
         done = spark.read.parquet(out_path).select("question_id")
         todo = prompts.join(done, "question_id", "left_anti")
     except AnalysisException:
         todo = prompts
-    complete(todo, factory, concurrency).write.mode("append").parquet(out_path)
+    complete(todo, factory, concurrency, record=_record_uri(out_path)).write.mode("append").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
+def _record_uri(out_path: str) -> str:
+    """The call record beside the answers; a leading underscore keeps Spark from reading it."""
+    if "://" in out_path:
+        return out_path.rstrip("/") + "/_calls"
+    return "file://" + os.path.abspath(out_path.removeprefix("file:")) + "/_calls"
+
+
 class OpenAIChat:
     """Chat-completions client: one user message in, the first choice's text out."""
 
