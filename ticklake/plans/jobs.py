@@ -42,6 +42,11 @@ GROUP BY symbol
 """
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    # One state partition per core: these runs replay a capture once, start to finish.
+    return spark.sparkContext.defaultParallelism
+
+
 def _ticks(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, TICKS)
 
@@ -229,6 +234,7 @@ def windowed_price_stream(spark: SparkSession, folder: str) -> DataFrame:
         log_path=f"{base}/updates",
         console_rows=None,
         available_now=True,
+        state_partitions=_state_partitions(spark),
     )
     query.awaitTermination()
     return windowed.final_windows(windowed.update_log(spark.read.parquet(f"{base}/updates")))
@@ -239,7 +245,11 @@ def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "stream_latest_prices")
     ticks = storage.stored_ticks(read_capture_stream(spark, folder, f"{MESSAGES}.parquet"))
     query = latest.start_latest_prices(
-        latest.latest_prices_stream(ticks), f"{base}/checkpoint", f"{base}/latest", available_now=True
+        latest.latest_prices_stream(ticks),
+        f"{base}/checkpoint",
+        f"{base}/latest",
+        available_now=True,
+        state_partitions=_state_partitions(spark),
     )
     query.awaitTermination()
     return latest.current_latest(spark.read.parquet(f"{base}/latest"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators.aggregates import latest_prices
+from ticklake.streaming._start import start_with_state_partitions
 from ticklake.streaming.batches import append_batch
 
 
@@ -28,6 +29,7 @@ def start_latest_prices(
     out_path: str,
     trigger: str | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep `out_path` holding the current latest prices, rewritten after each batch.
 
@@ -44,7 +46,7 @@ def start_latest_prices(
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start_with_state_partitions(latest.sparkSession, writer, state_partitions)
 
 
 def current_latest(snapshots: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators.aggregates import windowed_avg
+from ticklake.streaming._start import start_with_state_partitions
 from ticklake.streaming.batches import append_batch, committed_batches
 
 
@@ -42,9 +43,11 @@ def start_windowed_stream(
     console_rows: int | None = 20,
     trigger: str | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit changed windows each batch (update mode): untruncated to the console and/or
-    appended to an update log (`batch_id` plus the window columns)."""
+    appended to an update log (`batch_id` plus the window columns). `state_partitions`
+    sets the window state's partition count for a new checkpoint."""
     writer = windows.writeStream.outputMode("update").foreachBatch(_emit(log_path, console_rows))
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
@@ -52,7 +55,7 @@ def start_windowed_stream(
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start_with_state_partitions(windows.sparkSession, writer, state_partitions)
 
 
 def update_log(written: DataFrame) -> DataFrame:
