@@ -77,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--capture-out", help="append records to this folder instead of Kafka")
     p.add_argument("--source", default="quote_api")
     p.add_argument("--on-error", default="skip", choices=["skip", "truncate"])
+    p.add_argument("--quarantine", default=None, help="append dropped responses and quotes here")
     p.add_argument("--stream", action="store_true", help="keep publishing as responses land")
     p.add_argument("--checkpoint", default=None)
     p.add_argument("--available-now", action="store_true")
@@ -122,11 +123,20 @@ def main(argv: list[str] | None = None) -> None:
         query = inspect.start_console(inspect.inspect_messages(_records(spark, args)), checkpoint=args.checkpoint)
     elif args.command == "ingest":
         if not args.stream:
-            ingest.publish_quotes(spark.read.parquet(args.responses), _sink(args), args.topic, args.source, args.on_error)
+            ingest.publish_quotes(
+                spark.read.parquet(args.responses), _sink(args), args.topic, args.source, args.on_error, args.quarantine
+            )
             return
         responses = ingest.read_responses_stream(spark, args.responses)
         query = ingest.start_quote_ingest(
-            responses, _sink(args), args.topic, args.source, args.checkpoint, args.on_error, available_now=args.available_now
+            responses,
+            _sink(args),
+            args.topic,
+            args.source,
+            args.checkpoint,
+            args.on_error,
+            available_now=args.available_now,
+            quarantine=args.quarantine,
         )
     elif args.command == "dashboard":
         board = dash.dashboard(read_ticks(spark, args.ticks), spark.read.parquet(args.coins), args.rows)

@@ -159,11 +159,11 @@ def quotes_to_ticks_truncate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine list of dropped responses and quotes, written next to the topic output."""
-    rejected = quotes.rejected_quotes(_responses(spark, folder))
-    out = f"{work_dir(spark, 'rejected_quotes')}/quarantine"
-    rejected.write.parquet(out)
-    return spark.read.parquet(out)
+    """Ingest responses, writing the quarantine list of dropped responses and quotes next
+    to the topic output; returns the quarantine table."""
+    base = work_dir(spark, "rejected_quotes")
+    ingest.publish_quotes(_responses(spark, folder), f"{base}/topic", TOPIC, QUOTE_SOURCE, quarantine=f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
 
 
 def quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
