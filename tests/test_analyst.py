@@ -98,3 +98,21 @@ def test_saved_replies_are_reused(spark):
     again = {r.question_id: (r.answer, r.error) for r in complete(prompts, ScriptedFactory(log), 2, record=record).collect()}
     assert again == first
     assert open(log).read().count("call") == calls == 3
+
+
+def test_analyst_job_refuses_without_credentials(spark, sf0001, monkeypatch):
+    from ticklake.plans import jobs
+
+    monkeypatch.delenv("OPENAI_API_KEY", raising=False)
+    with pytest.raises(RuntimeError, match="credentials"):
+        jobs.market_analyst(spark, sf0001)
+
+
+def test_analyst_job_with_a_model(spark, sf0001):
+    from ticklake.plans import jobs
+
+    log = os.path.join(tempfile.mkdtemp(), "calls")
+    answers = jobs.market_analyst(spark, sf0001, ScriptedFactory(log))
+    questions = spark.read.parquet(os.path.join(sf0001, "analyst_questions.parquet"))
+    assert answers.count() == questions.count()
+    assert answers.columns == ["question_id", "question", "prompt", "answer", "error"]

@@ -8,10 +8,13 @@ under the session's checkpoint folder, and return what the sink holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import aggregates, indicators, quotes
 from ticklake.operators.recent import newest_tick as newest_row
+from ticklake.operators.analyst import ChatClient, OpenAIChatFactory, answer_once
 from ticklake.plans import dashboard as dash
 from ticklake.schema import QUOTE_TICK_COLUMNS, STORED_TICK_COLUMNS
 from ticklake.session import table_name, work_dir
@@ -125,6 +128,24 @@ def analyst_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return dash.analyst_prompts(_ticks(spark, folder), read_named(spark, folder, QUESTIONS))
 
 
+def market_analyst(
+    spark: SparkSession,
+    folder: str,
+    factory: Callable[[], ChatClient] | None = None,
+    out_path: str | None = None,
+) -> DataFrame:
+    """Answer every stored question with a model, prompting with the newest 200 ticks' mean
+    prices; answers are written once to `out_path` and read back.
+
+    Without a `factory` the OpenAI chat client is used, which refuses to start without
+    credentials, before any Spark job runs.
+    """
+    factory = factory or OpenAIChatFactory()
+    prompts = dash.analyst_prompts(_ticks(spark, folder), read_named(spark, folder, QUESTIONS))
+    out_path = out_path or f"{work_dir(spark, 'market_analyst')}/answers"
+    return answer_once(spark, prompts, factory, out_path)
+
+
 def retime_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Stored ticks with `timestamp` re-derived from event_time as UTC."""
     return dash.retimed(_ticks(spark, folder)).select(*STORED_TICK_COLUMNS)
