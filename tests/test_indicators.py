@@ -205,3 +205,38 @@ def test_copy_heavy_input_is_detected(spark):
     plain = add_indicators(df)
     rounded = [F.round(c, 9).alias(c) for c in ("sma", "ret", "volatility")]
     assert auto.select("price", *rounded).exceptAll(plain.select("price", *rounded)).count() == 0
+
+
+def burst_ticks(spark):
+    # A made-up burst: 3,000 distinct HOT rows inside ten seconds, on top of steady ticks.
+    rows = []
+    for i in range(2000):
+        t = T0 + dt.timedelta(seconds=i)
+        rows.append((t.isoformat(), "HOT", float(1 + (i * 7) % 11), 1.0, "test", t))
+        if i % 4 == 0:
+            rows.append((t.isoformat(), "COLD", float(i % 5) or None, 1.0, "test", t))
+    for j in range(3000):
+        t = T0 + dt.timedelta(seconds=1000, microseconds=3333 * j)
+        rows.append((t.isoformat(), "HOT", float(2 + (j * 3) % 13), 1.0, "test", t))
+    return spark.createDataFrame(rows, STORED_TICK_SCHEMA)
+
+
+def test_burst_buckets_are_found(spark):
+    from ticklake.operators.indicators import _burst_splits, _prepare
+
+    df = burst_ticks(spark)
+    prepared = _prepare(df, "symbol", "price", "timestamp").withColumn("_coarse", F.floor(F.unix_micros("timestamp") / 64_000_000))
+    hot = _burst_splits(prepared, "symbol", 200).collect()
+    assert [(r.symbol, r._k) for r in hot] == [("HOT", 16)]
+
+
+@pytest.mark.parametrize("pad", [False, True])
+def test_split_bursts_equal_plain_windows(spark, pad):
+    df = burst_ticks(spark)
+    fill = "pad" if pad else None
+    got = full_history_indicators(df, fill=fill, target_rows=200)
+    plain = add_indicators(df, fill=fill)
+    rounded = [F.round(c, 9).alias(c) for c in ("sma", "ret", "volatility")]
+    cols = ["event_time", "symbol", "price", "volume", "source", "timestamp"]
+    assert got.count() == plain.count()
+    assert got.select(*cols, *rounded).exceptAll(plain.select(*cols, *rounded)).count() == 0

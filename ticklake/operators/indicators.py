@@ -143,6 +143,46 @@ def choose_bucket_seconds(
     return _width(_history_stats(ticks, key, time), target_rows, min_seconds)
 
 
+MAX_SPLIT_BITS = 20
+
+
+def _burst_splits(df: DataFrame, key: str, target_rows: int, max_entries: int = 100_000):
+    """Hot (key, `_coarse`) buckets, those above twice `target_rows`, with a power-of-two
+    split factor `_k`; None when there are none or too many to broadcast.
+
+    Counting runs on two columns and combines map-side; the hot list is gathered on the
+    driver (at most `max_entries` rows, checked) and broadcast back as a small table.
+    """
+    counts = df.groupBy(key, "_coarse").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 2 * target_rows)
+    hot = counts.select(
+        key,
+        "_coarse",
+        F.least(
+            F.pow(F.lit(2), F.ceil(F.log2(F.col("_n") / F.lit(target_rows)))),
+            F.lit(float(2**MAX_SPLIT_BITS)),
+        ).cast("long").alias("_k"),
+    )
+    rows = hot.limit(max_entries + 1).collect()
+    if not rows or len(rows) > max_entries:
+        return None
+    return df.sparkSession.createDataFrame(rows, hot.schema)
+
+
+def _with_buckets(df: DataFrame, key: str, time: str, bucket_seconds: int, target_rows: int, split: bool) -> DataFrame:
+    """`_bucket`: the time bucket, or a time slice of it when the bucket is a burst."""
+    width = bucket_seconds * 1_000_000
+    micros = F.unix_micros(F.col(time))
+    df = df.withColumn("_coarse", F.floor(micros / F.lit(width)))
+    splits = _burst_splits(df, key, target_rows) if split else None
+    if splits is None:
+        return df.withColumn("_bucket", F.col("_coarse") * F.lit(2**MAX_SPLIT_BITS)).drop("_coarse")
+    df = df.join(F.broadcast(splits), [key, "_coarse"], "left")
+    k = F.coalesce(F.col("_k"), F.lit(1))
+    offset = (micros - F.col("_coarse") * F.lit(width)).cast("double")
+    sub = F.floor(offset * k / F.lit(float(width)))
+    return df.withColumn("_bucket", F.col("_coarse") * F.lit(2**MAX_SPLIT_BITS) + sub).drop("_coarse", "_k")
+
+
 def _collapse_copies(df: DataFrame, n: int) -> DataFrame:
     """Exact copies as one row with a count `_m` (combined map-side), re-spread into at
     most n+1 virtual rows `_j`; the last carries weight `_w` = the remaining copies.
@@ -183,6 +223,7 @@ def full_history_indicators(
     tiebreak: tuple[str, ...] = DEFAULT_TIEBREAK,
     copies: str = "auto",
     chunk_rows: int = 1_000_000,
+    split_bursts: bool = True,
 ) -> DataFrame:
     """Input columns plus `sma`, `ret`, `volatility` over each key's whole history.
 
@@ -193,6 +234,9 @@ def full_history_indicators(
 
     `copies`: `"auto"` collapses exact copies first when some key holds many of them (a
     copy group cannot be cut by time), `"collapse"` always, `"keep"` never.
+
+    With `split_bursts`, a bucket holding more than twice `target_rows` (a burst of one key
+    in a short time) is cut into equal time slices, counted by a second small job.
     """
     if copies not in ("auto", "collapse", "keep"):
         raise ValueError("copies must be 'auto', 'collapse' or 'keep'")
@@ -206,9 +250,7 @@ def full_history_indicators(
                 return add_indicators(ticks, n, fill, key, value, time, tiebreak)
             bucket_seconds = bucket_seconds or 2**40
     out_cols = ticks.columns + ["sma", "ret", "volatility"]
-    df = _prepare(ticks, key, value, time).withColumn(
-        "_bucket", F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_seconds * 1_000_000))
-    )
+    df = _with_buckets(_prepare(ticks, key, value, time), key, time, bucket_seconds, target_rows, split_bursts)
     order = _order_cols(time, tiebreak, ticks.columns)
     carried = ["_w"] if collapse else []
     if collapse:
