@@ -31,15 +31,16 @@ def retimed(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("timestamp", parse_event_time(F.col("event_time")))
 
 
-def dashboard_rows(ticks: DataFrame, n: int = 200) -> DataFrame:
+def dashboard_rows(ticks: DataFrame, n: int = 200, recent_slice: DataFrame | None = None) -> DataFrame:
     """The newest `n` rows, re-timed, with per-symbol sma, ret and volatility."""
-    return add_indicators(retimed(recent_rows(ticks, n)))
+    slice_ = recent_slice if recent_slice is not None else recent_rows(ticks, n)
+    return add_indicators(retimed(slice_))
 
 
-def dashboard_tiles(ticks: DataFrame, coins: DataFrame, n: int = 200) -> DataFrame:
+def dashboard_tiles(ticks: DataFrame, coins: DataFrame, n: int = 200, recent_slice: DataFrame | None = None) -> DataFrame:
     """Latest price of each watchlist coin among the newest rows, 0.0 when absent, with label."""
-    rows = retimed(recent_rows(ticks, n))
-    return watchlist(latest_prices(rows), coins)
+    slice_ = recent_slice if recent_slice is not None else recent_rows(ticks, n)
+    return watchlist(latest_prices(retimed(slice_)), coins)
 
 
 def recent_context(ticks: DataFrame, n: int = 200) -> DataFrame:
@@ -58,11 +59,12 @@ class Dashboard:
 
 
 def dashboard(ticks: DataFrame, coins: DataFrame, n: int = 200) -> Dashboard:
-    """Every output of the page. Persist `rows` if several outputs are read."""
-    rows = dashboard_rows(ticks, n)
+    """Every output of the page, all from one newest-`n` slice (one cut, one narrow scan)."""
+    slice_ = recent_rows(ticks, n)
+    rows = dashboard_rows(ticks, n, slice_)
     return Dashboard(
         rows=rows,
-        tiles=dashboard_tiles(ticks, coins, n),
+        tiles=dashboard_tiles(ticks, coins, n, slice_),
         price_series=series(rows, "price", "sma"),
         volume_series=series(rows, "volume"),
         volatility_series=series(rows, "volatility"),
