@@ -16,10 +16,17 @@ from ticklake.operators import aggregates, indicators, quotes
 from ticklake.operators.recent import newest_tick as newest_row
 from ticklake.operators.analyst import ChatClient, OpenAIChatFactory, answer_once
 from ticklake.plans import dashboard as dash
-from ticklake.schema import QUOTE_TICK_COLUMNS, STORED_TICK_COLUMNS
+from ticklake.schema import (
+    CAPTURED_QUOTE_SCHEMA,
+    LATEST_SNAPSHOT_SCHEMA,
+    QUOTE_TICK_COLUMNS,
+    STORED_TICK_COLUMNS,
+    STORED_TICK_SCHEMA,
+    WINDOW_LOG_SCHEMA,
+)
 from ticklake.session import table_name, work_dir
 from ticklake.sources.sql import run_sql
-from ticklake.sources.tables import read_named, read_raw_files, read_ticks, spread, table_path
+from ticklake.sources.tables import read_named, read_output, read_raw_files, read_ticks, spread, table_path
 from ticklake.sources.topic import read_capture_stream
 from ticklake.streaming.ingest import republish
 from ticklake.streaming import ingest, inspect, latest, storage, windowed
@@ -161,7 +168,7 @@ def republish_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every Parquet file of the tick table read directly, ignoring table metadata."""
-    return read_raw_files(spark, folder, f"{TICKS}.parquet")
+    return read_raw_files(spark, table_path(folder, TICKS), schema=STORED_TICK_SCHEMA)
 
 
 def sql_over_ticks(spark: SparkSession, folder: str, statement: str = TICK_ACTIVITY_SQL) -> DataFrame:
@@ -202,7 +209,8 @@ def quote_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
         responses, f"{base}/topic", TOPIC, QUOTE_SOURCE, f"{base}/checkpoint", available_now=True
     )
     query.awaitTermination()
-    return ingest.decode_quote_messages(spark.read.parquet(f"{base}/topic")).select(*QUOTE_TICK_COLUMNS)
+    topic = read_output(spark, f"{base}/topic", CAPTURED_QUOTE_SCHEMA)
+    return ingest.decode_quote_messages(topic).select(*QUOTE_TICK_COLUMNS)
 
 
 def _store_stream(spark: SparkSession, records: DataFrame, base: str, table: str | None = None) -> DataFrame:
@@ -258,7 +266,7 @@ def windowed_price_stream(spark: SparkSession, folder: str) -> DataFrame:
         state_partitions=_state_partitions(spark),
     )
     query.awaitTermination()
-    return windowed.final_windows(windowed.update_log(spark.read.parquet(f"{base}/updates")))
+    return windowed.final_windows(windowed.update_log(read_output(spark, f"{base}/updates", WINDOW_LOG_SCHEMA)))
 
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,7 +281,7 @@ def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
         state_partitions=_state_partitions(spark),
     )
     query.awaitTermination()
-    return latest.current_latest(spark.read.parquet(f"{base}/latest"))
+    return latest.current_latest(read_output(spark, f"{base}/latest", LATEST_SNAPSHOT_SCHEMA))
 
 
 def message_inspect(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +296,7 @@ def message_inspect(spark: SparkSession, folder: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/out")
+    return read_output(spark, f"{base}/out", view.schema)
 
 
 def newest_tick(spark: SparkSession, folder: str) -> DataFrame:

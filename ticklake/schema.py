@@ -75,3 +75,40 @@ QUESTION_SCHEMA = T.StructType(
         T.StructField("question", T.StringType(), True),
     ]
 )
+
+# Topic records as captured by `sources.topic.publish`, with the quote ingest's headers.
+CAPTURED_QUOTE_SCHEMA = T.StructType(
+    list(TOPIC_RECORD_SCHEMA.fields)
+    + [
+        T.StructField(
+            "headers",
+            T.ArrayType(
+                T.StructType([T.StructField("key", T.StringType(), True), T.StructField("value", T.BinaryType(), True)]),
+                True,
+            ),
+            True,
+        )
+    ]
+)
+
+# Per-batch outputs written by the streaming jobs (see `streaming.batches`).
+WINDOW_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType(), True),
+        T.StructField("window_end", T.TimestampType(), True),
+        T.StructField("symbol", T.StringType(), True),
+        T.StructField("avg_price", T.DoubleType(), True),
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("write_id", T.LongType(), True),
+    ]
+)
+
+LATEST_SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType(), True),
+        T.StructField("timestamp", T.TimestampType(), True),
+        T.StructField("price", T.DoubleType(), True),
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("write_id", T.LongType(), True),
+    ]
+)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ticklake.schema import STORED_TICK_DDL
 
@@ -28,18 +30,44 @@ def read_ticks(spark: SparkSession, table_or_path: str) -> DataFrame:
     return spark.table(table_or_path)
 
 
-def read_raw_files(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Every Parquet data file under a folder, recursively, ignoring any table metadata.
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_raw_files(
+    spark: SparkSession, location: str, file_glob: str = "*.parquet", schema: StructType | None = None
+) -> DataFrame:
+    """Every Parquet data file under a table folder (or the one file), recursively,
+    ignoring any table metadata.
 
     Unlike `read_ticks` it also sees files that the table never committed (orphans of
-    failed or replaced writes); use it to inspect a folder, not to analyse ticks.
+    failed or replaced writes); use it to inspect a folder, not to analyse ticks. With
+    `schema`, a folder without data files reads as empty instead of failing.
     """
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", file_glob)
-        .option("ignoreMissingFiles", "true")
-        .parquet(folder.rstrip("/") + "/*")
-    )
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob)
+    if schema is not None:
+        reader = reader.schema(schema)
+    # A glob below the folder keeps Spark from answering through a streaming commit log.
+    target = location.rstrip("/") + "/*" if _is_dir(spark, location) else location
+    try:
+        return reader.parquet(target)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A job's Parquet output with its known schema; empty when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def ensure_table(
