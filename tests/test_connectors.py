@@ -92,3 +92,15 @@ def test_capture_offsets_never_repeat(spark):
     records = spark.read.parquet(out)
     assert records.count() == 9
     assert records.select("partition", "offset").distinct().count() == 9
+
+
+def test_partitioned_table_prunes_on_its_column(spark):
+    where = os.path.join(tempfile.mkdtemp(), "t")
+    ensure_table(spark, "ticks_parts_test", "parquet", where, partitioned_by="source")
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(t0.isoformat(), "A", 1.0, 1.0, src, t0) for src in ("a", "b")]
+    order = spark.table("ticks_parts_test").columns
+    spark.createDataFrame(rows, STORED_TICK_SCHEMA).select(*order).write.insertInto("ticks_parts_test")
+    filtered = spark.table("ticks_parts_test").filter("source = 'a'")
+    assert filtered.count() == 1
+    assert "PartitionFilters: [isnotnull(source" in filtered._jdf.queryExecution().executedPlan().toString()

@@ -76,10 +76,16 @@ def ensure_table(
     fmt: str = "parquet",
     location: str | None = None,
     ddl: str = STORED_TICK_DDL,
+    partitioned_by: str | None = None,
 ) -> None:
-    """Create the six-column, unpartitioned tick table when it does not exist."""
+    """Create the six-column tick table when it does not exist; unpartitioned by default.
+
+    `partitioned_by` is a partition spec such as `days(timestamp)` (Iceberg hidden
+    partitioning) or `source` (a plain column), so reads filtered on it skip files.
+    """
+    parts = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{where}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{parts}{where}")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
