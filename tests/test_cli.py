@@ -45,3 +45,13 @@ def test_dashboard_command_writes_every_output(spark, sf0001):
     assert spark.read.parquet(f"{base}/board/rows").count() > 0
     assert spark.read.parquet(f"{base}/board/tiles").count() == 3
     assert spark.read.parquet(f"{base}/board/volatility_series").columns == ["timestamp", "clock", "symbol", "volatility"]
+
+
+def test_storage_command_into_a_partitioned_table(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="ticklake-cli-")
+    spark.read.parquet(os.path.join(sf0001, "tick_messages.parquet")).write.parquet(f"{base}/topic")
+    main(["storage", "--capture", f"{base}/topic", "--table", "ticks_cli_parts", "--path", f"{base}/table",
+          "--partitioned-by", "source", "--checkpoint", f"{base}/cp", "--available-now"])
+    table = spark.table("ticks_cli_parts")
+    assert sorted(table.columns) == sorted(STORED_TICK_COLUMNS)
+    assert table.count() == spark.read.parquet(f"{base}/topic").count()

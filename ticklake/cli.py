@@ -51,6 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--table", required=True)
     p.add_argument("--path", default=None)
     p.add_argument("--format", default="parquet")
+    p.add_argument("--partitioned-by", default=None, help="partition spec for a new table, e.g. days(timestamp)")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default="1 minute")
 
@@ -106,7 +107,15 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "storage":
         query = storage.start_tick_storage(
-            spark, _records(spark, args), args.checkpoint, args.table, args.path, args.format, args.trigger, args.available_now
+            spark,
+            _records(spark, args),
+            args.checkpoint,
+            args.table,
+            args.path,
+            args.format,
+            args.trigger,
+            args.available_now,
+            partitioned_by=args.partitioned_by,
         )
     elif args.command == "windowed":
         ticks = storage.stored_ticks(_records(spark, args))
