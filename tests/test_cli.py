@@ -55,3 +55,15 @@ def test_storage_command_into_a_partitioned_table(spark, sf0001):
     table = spark.table("ticks_cli_parts")
     assert sorted(table.columns) == sorted(STORED_TICK_COLUMNS)
     assert table.count() == spark.read.parquet(f"{base}/topic").count()
+
+
+def test_windowed_and_latest_commands(spark, sf0001):
+    from ticklake.streaming import latest, windowed
+
+    base = tempfile.mkdtemp(prefix="ticklake-cli-")
+    spark.read.parquet(os.path.join(sf0001, "tick_messages.parquet")).write.parquet(f"{base}/topic")
+    main(["windowed", "--capture", f"{base}/topic", "--checkpoint", f"{base}/cp-w", "--log", f"{base}/log", "--available-now"])
+    log = windowed.update_log(spark.read.parquet(f"{base}/log"))
+    assert log.count() > 0
+    main(["latest", "--capture", f"{base}/topic", "--checkpoint", f"{base}/cp-l", "--out", f"{base}/latest", "--available-now"])
+    assert latest.current_latest(spark.read.parquet(f"{base}/latest")).count() > 0
