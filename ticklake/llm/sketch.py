@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from ticklake.llm.words import mix
 
 BLOCK_BITS = 16
-ROWS = 2
 FLUSH = 1 << 22
 _COUNTS = "block int, cells binary, counts binary"
 
@@ -26,9 +25,9 @@ def _cells(keys: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (mix(keys, row + 1) >> np.uint64(64 - bits)) + np.uint64(row << bits)
 
 
-def _partial_counts(keys: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+def _partial_counts(keys: np.ndarray, rows: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Counters that keys raise, packed by block, each count at most 255."""
-    cells, counts = np.unique(np.concatenate([_cells(keys, row, bits) for row in range(ROWS)]), return_counts=True)
+    cells, counts = np.unique(np.concatenate([_cells(keys, row, bits) for row in range(rows)]), return_counts=True)
     counts = np.minimum(counts, 255).astype(np.uint8)
     blocks, first = np.unique(cells >> np.uint64(BLOCK_BITS), return_index=True)
     bounds = [*first.tolist(), len(cells)]
@@ -47,29 +46,30 @@ def _partial_counts(keys: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
 class CountMin:
     """A merged sketch: whether a key occurs at least twice, or about how often it occurs."""
 
-    def __init__(self, table: np.ndarray, bits: int, repeats_only: bool):
-        self.table, self.bits, self.repeats_only = table, bits, repeats_only
+    def __init__(self, table: np.ndarray, rows: int, bits: int):
+        self.table, self.rows, self.bits = table, rows, bits
 
     def repeated(self, keys: np.ndarray) -> np.ndarray:
         """True for every key counted twice or more, and for a few others."""
         found = np.ones(len(keys), bool)
-        for row in range(ROWS):
+        for row in range(self.rows):
             cell = _cells(keys, row, self.bits)
             found &= (self.table[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
         return found
 
     def estimate(self, keys: np.ndarray) -> np.ndarray:
         """An upper estimate of each key's count."""
-        return np.minimum.reduce([self.table[_cells(keys, row, self.bits)] for row in range(ROWS)])
+        return np.minimum.reduce([self.table[_cells(keys, row, self.bits)] for row in range(self.rows)])
 
 
 def count_keys(
-    rows: DataFrame,
+    data: DataFrame,
     keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
     bits: int,
+    rows: int = 2,
     repeats_only: bool = True,
 ) -> CountMin:
-    """Count the keys that `keys_of` finds in each batch, in ROWS rows of 2**bits counters.
+    """Count the keys that `keys_of` finds in each batch, in `rows` rows of 2**bits counters.
 
     `repeats_only` keeps one bit for each counter, set from a count of two, instead of 32.
     """
@@ -81,10 +81,10 @@ def count_keys(
                 waiting.append(keys)
                 size += len(keys)
                 if size >= FLUSH:
-                    yield from _partial_counts(np.concatenate(waiting), bits)
+                    yield from _partial_counts(np.concatenate(waiting), rows, bits)
                     waiting, size = [], 0
         if size:
-            yield from _partial_counts(np.concatenate(waiting), bits)
+            yield from _partial_counts(np.concatenate(waiting), rows, bits)
 
     def merge(parts: pa.Table) -> pa.Table:
         total = np.zeros(1 << BLOCK_BITS, np.uint32)
@@ -93,10 +93,10 @@ def count_keys(
         kept = np.packbits(total >= 2, bitorder="little") if repeats_only else total
         return pa.table({"block": parts["block"][:1], "kept": pa.array([kept.tobytes()], pa.binary())})
 
-    merged = rows.mapInArrow(count, _COUNTS).groupBy("block").applyInArrow(merge, "block int, kept binary")
-    size = (ROWS << bits) // 8 if repeats_only else ROWS << bits
+    merged = data.mapInArrow(count, _COUNTS).groupBy("block").applyInArrow(merge, "block int, kept binary")
+    size = (rows << bits) // 8 if repeats_only else rows << bits
     table = np.zeros(size, np.uint8 if repeats_only else np.uint32)
     step = (1 << BLOCK_BITS) // 8 if repeats_only else 1 << BLOCK_BITS
     for block, kept in merged.toLocalIterator():  # as many rows as blocks, whatever the data
         table[block * step : (block + 1) * step] = np.frombuffer(kept, table.dtype)
-    return CountMin(table, bits, repeats_only)
+    return CountMin(table, rows, bits)

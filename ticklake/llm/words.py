@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 1 << 16
 _ODD = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD6E8FEB86659FD93
 _SEPARATOR = np.zeros(256, bool)
@@ -89,7 +90,7 @@ class Words(NamedTuple):
 
     def text_of(self, word: np.ndarray) -> np.ndarray:
         """Index, from `first_text` on, of the text that holds each given word."""
-        return np.searchsorted(self.text_word, word, side="right") - 1
+        return np.repeat(np.arange(len(self.counts)), self.counts)[word]
 
 
 def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -116,6 +117,7 @@ def read_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1)
+        last = min(last, first + SLICE_TEXTS)
         piece = data[offsets[first] : offsets[last]]
         if lower:
             piece = _LOWER[piece]
