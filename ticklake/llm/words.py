@@ -20,6 +20,9 @@ _ODD = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD6E8FEB86659FD93
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+NOT_LETTERS = np.arange(256) < 128
+"""Separators that leave runs of letters only: every ASCII character but A-Z and a-z."""
+NOT_LETTERS[[*range(65, 91), *range(97, 123)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -108,10 +111,11 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
-def read_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
+def read_words(column: pa.Array, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Iterator[Words]:
     """Words of whole texts, a slice of about a megabyte of texts at a time.
 
     A longer text makes a slice of its own. `lower` turns A-Z into a-z first.
+    `separator` tells for each byte value whether it parts words.
     """
     data, offsets = text_bytes(column)
     first, n = 0, len(offsets) - 1
@@ -123,7 +127,7 @@ def read_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
             piece = _LOWER[piece]
         bounds = offsets[first : last + 1] - offsets[first]
         inside = np.zeros(len(piece) + 2, bool)
-        inside[1:-1] = ~_SEPARATOR[piece]
+        inside[1:-1] = ~separator[piece]
         begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
         cuts = bounds[1:-1]
         cuts = cuts[inside[cuts] & inside[cuts + 1]]  # words that meet where one text ends
