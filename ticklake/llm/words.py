@@ -23,8 +23,8 @@ _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 NOT_LETTERS = np.arange(256) < 128
 """Separators that leave runs of letters only: every ASCII character but A-Z and a-z."""
 NOT_LETTERS[[*range(65, 91), *range(97, 123)]] = False
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -96,7 +96,7 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.counts)), self.counts)[word]
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Polynomial hash of each word's bytes, taken from running sums over stretches of words."""
     out = np.empty(len(start), np.uint64)
     lo = 0
@@ -111,21 +111,28 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
-def read_words(column: pa.Array, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Iterator[Words]:
-    """Words of whole texts, a slice of about a megabyte of texts at a time.
+def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Whole texts, about a megabyte at a time: first text, its bytes on, and n + 1 offsets.
 
-    A longer text makes a slice of its own. `lower` turns A-Z into a-z first.
-    `separator` tells for each byte value whether it parts words.
+    A longer text makes a slice of its own.
     """
     data, offsets = text_bytes(column)
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1)
         last = min(last, first + SLICE_TEXTS)
-        piece = data[offsets[first] : offsets[last]]
+        yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        first = last
+
+
+def read_words(column: pa.Array, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Iterator[Words]:
+    """Words of whole texts, a slice at a time.
+
+    `lower` turns A-Z into a-z first. `separator` tells for each byte value whether it parts words.
+    """
+    for first, piece, bounds in text_slices(column):
         if lower:
-            piece = _LOWER[piece]
-        bounds = offsets[first : last + 1] - offsets[first]
+            piece = LOWER[piece]
         inside = np.zeros(len(piece) + 2, bool)
         inside[1:-1] = ~separator[piece]
         begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
@@ -133,8 +140,7 @@ def read_words(column: pa.Array, lower: bool = False, separator: np.ndarray = _S
         cuts = cuts[inside[cuts] & inside[cuts + 1]]  # words that meet where one text ends
         begins[cuts] = ends[cuts] = True
         start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-        yield Words(first, piece, start, end, np.searchsorted(start, bounds), _hashes(piece, start, end))
-        first = last
+        yield Words(first, piece, start, end, np.searchsorted(start, bounds), span_hashes(piece, start, end))
 
 
 def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
