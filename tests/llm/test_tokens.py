@@ -12,11 +12,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ticklake.llm.distinct import DistinctCoder
-from ticklake.llm.tokens import describe_token_files, encode_texts, read_token_files, write_token_files
+from ticklake.llm.tokens import PartEncoder, describe_token_files, encode_texts, read_token_files, write_token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TOKENIZER = Tokenizer.from_file(PATH)
-PARTS = ["don't", "I'LL", "!'s", "x='s", "“,a", "é", "≠", "Σ", "ΑΣ.", " ", " ", "<|endoftext|>", "<|", "l'été"]
+ENCODER = PartEncoder(TOKENIZER)
+PARTS = ["don't", "I'LL", "!'s", "x='s", "“,a", "é", "≠", "Σ", "ΑΣ.", " ", " ", "<|endoftext|>", "<|", "l'été", "İ", "ŉa", "ªb"]
 
 
 @settings(max_examples=300, deadline=None)
@@ -25,7 +26,7 @@ def test_equal_to_whole_texts(texts):
     texts = [t.encode("utf-8", "ignore").decode() for t in texts]
     found = [0, []]
     sizes = []
-    for ids, size in encode_texts(pa.array(texts, pa.string()), TOKENIZER, DistinctCoder()):
+    for ids, size in encode_texts(pa.array(texts, pa.string()), ENCODER, DistinctCoder()):
         found[1] += ids.tolist()
         sizes += size.tolist()
     expected = [TOKENIZER.encode(t, add_special_tokens=False).ids for t in texts]

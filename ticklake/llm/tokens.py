@@ -20,7 +20,8 @@ from ticklake.llm.distinct import DistinctCoder
 from ticklake.llm.words import LOWER, span_hashes, text_slices
 from ticklake.session import work_dir
 
-FILE_BYTES = 48 << 20
+FILE_BYTES = 64 << 20
+JOINED = 500
 SCHEMA = "part int, doc_id long, ids array<int>"
 ORC = {
     "orc.bloom.filter.columns": "doc_id",
@@ -55,7 +56,41 @@ def _parts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, end
 
 
-def encode_texts(column: pa.Array, tokenizer, coder: DistinctCoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class PartEncoder:
+    """Encodes parts of texts. Plain words go to the tokenizer many at a time, joined by spaces.
+
+    Their ids are told apart by the tokens that end a word, so the tokenizer must mark these with
+    `</w>`. A plain word has Latin letters only and so is one word to the tokenizer.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts of any kind, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for x in found for i in x], np.int32), np.array([len(x) for x in found], np.int64)
+
+    def __call__(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts in order, and how many each has."""
+        plain = np.array([max(part) < "\u0250" and part.lower().isalpha() for part in parts], bool)
+        words = [part for part, ok in zip(parts, plain) if ok]
+        ids, _ = self.whole([" ".join(words[at : at + JOINED]) for at in range(0, len(words), JOINED)])
+        word_size = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        if len(word_size) != len(words):
+            return self.whole(parts)
+        other_ids, other_size = self.whole([part for part, ok in zip(parts, plain) if not ok])
+        size = np.empty(len(parts), np.int64)
+        size[plain], size[~plain] = word_size, other_size
+        out, of_word = np.empty(size.sum(), np.int32), np.repeat(plain, size)
+        out[of_word], out[~of_word] = ids, other_ids
+        return out, size
+
+
+def encode_texts(column: pa.Array, encoder: PartEncoder, coder: DistinctCoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids of whole texts, slice by slice, and how many each text has.
 
     Equal to the tokenizer's own encoding of each text: a text that may hold a special token's
@@ -65,15 +100,12 @@ def encode_texts(column: pa.Array, tokenizer, coder: DistinctCoder) -> Iterator[
         raw = data.tobytes()
         if b"<|" in raw:
             texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
-            ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            yield np.array([i for x in ids for i in x], np.int32), np.array([len(x) for x in ids], np.int64)
+            yield encoder.whole(texts)
             continue
         start, end = _parts(data, bounds)
 
         def encode(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            parts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(start[new].tolist(), end[new].tolist())]
-            found = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-            return np.array([i for x in found for i in x], np.int32), np.array([len(x) for x in found], np.int64)
+            return encoder([raw[a:b].decode("utf-8", "replace") for a, b in zip(start[new].tolist(), end[new].tolist())])
 
         ids, size = coder.codes(span_hashes(LOWER[data], start, end), encode)
         sums = np.r_[0, np.cumsum(size)]
@@ -94,10 +126,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        coder, loaded, part = DistinctCoder(), Tokenizer.from_str(sent.value), TaskContext.get().partitionId()
+        coder, encoder, part = DistinctCoder(), PartEncoder(Tokenizer.from_str(sent.value)), TaskContext.get().partitionId()
         for batch in batches:
             first = 0
-            for ids, size in encode_texts(batch["text"], loaded, coder):
+            for ids, size in encode_texts(batch["text"], encoder, coder):
                 ends = np.cumsum(size)
                 ids = np.insert(ids, ends, end_id)
                 offsets = np.r_[0, ends + np.arange(1, len(size) + 1)].astype(np.int32)
