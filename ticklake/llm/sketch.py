@@ -44,13 +44,13 @@ def _partial_counts(keys: np.ndarray, rows: int, bits: int) -> Iterator[pa.Recor
 
 
 class CountMin:
-    """A merged sketch: whether a key occurs at least twice, or about how often it occurs."""
+    """A merged sketch: whether a key occurs often enough, or about how often it occurs."""
 
     def __init__(self, table: np.ndarray, rows: int, bits: int):
         self.table, self.rows, self.bits = table, rows, bits
 
-    def repeated(self, keys: np.ndarray) -> np.ndarray:
-        """True for every key counted twice or more, and for a few others."""
+    def reached(self, keys: np.ndarray) -> np.ndarray:
+        """True for every key that was counted `at_least` times, and for a few others."""
         found = np.ones(len(keys), bool)
         for row in range(self.rows):
             cell = _cells(keys, row, self.bits)
@@ -67,11 +67,11 @@ def count_keys(
     keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
     bits: int,
     rows: int = 2,
-    repeats_only: bool = True,
+    at_least: int | None = 2,
 ) -> CountMin:
     """Count the keys that `keys_of` finds in each batch, in `rows` rows of 2**bits counters.
 
-    `repeats_only` keeps one bit for each counter, set from a count of two, instead of 32.
+    `at_least` keeps one bit for each counter, set from that count on, instead of 32.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,13 +90,13 @@ def count_keys(
         total = np.zeros(1 << BLOCK_BITS, np.uint32)
         for cells, counts in zip(parts["cells"].to_pylist(), parts["counts"].to_pylist()):
             total[np.frombuffer(cells, np.uint16)] += np.frombuffer(counts, np.uint8)
-        kept = np.packbits(total >= 2, bitorder="little") if repeats_only else total
+        kept = np.packbits(total >= at_least, bitorder="little") if at_least else total
         return pa.table({"block": parts["block"][:1], "kept": pa.array([kept.tobytes()], pa.binary())})
 
     merged = data.mapInArrow(count, _COUNTS).groupBy("block").applyInArrow(merge, "block int, kept binary")
-    size = (rows << bits) // 8 if repeats_only else rows << bits
-    table = np.zeros(size, np.uint8 if repeats_only else np.uint32)
-    step = (1 << BLOCK_BITS) // 8 if repeats_only else 1 << BLOCK_BITS
+    size = (rows << bits) // 8 if at_least else rows << bits
+    table = np.zeros(size, np.uint8 if at_least else np.uint32)
+    step = (1 << BLOCK_BITS) // 8 if at_least else 1 << BLOCK_BITS
     for block, kept in merged.toLocalIterator():  # as many rows as blocks, whatever the data
         table[block * step : (block + 1) * step] = np.frombuffer(kept, table.dtype)
     return CountMin(table, rows, bits)

@@ -55,7 +55,7 @@ def _candidates(block: pa.Table, seen: CountMin, window: int) -> Iterator[tuple[
     ids = block["doc_id"].to_numpy()
     for words in read_words(block["text"].combine_chunks(), lower=False):
         at, hashes, low = _windows(words, window)
-        keep = seen.repeated(low)
+        keep = seen.reached(low)
         yield words, ids[words.first_text : words.first_text + len(words.counts)], at[keep], hashes[keep]
 
 
