@@ -204,7 +204,7 @@ def quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def quote_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Publish quotes as responses land (run until caught up); returns the topic's ticks."""
     base = work_dir(spark, "quote_stream_ingest")
-    responses = ingest.read_responses_stream(spark, folder, f"{RESPONSES}.parquet")
+    responses = ingest.read_responses_stream(spark, f"{folder}/{RESPONSES}.parquet*")
     query = ingest.start_quote_ingest(
         responses, f"{base}/topic", TOPIC, QUOTE_SOURCE, f"{base}/checkpoint", available_now=True
     )
@@ -213,6 +213,11 @@ def quote_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.decode_quote_messages(topic).select(*QUOTE_TICK_COLUMNS)
 
 
+def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The captured topic as a stream, be the table one file or a folder of many."""
+    return read_capture_stream(spark, f"{folder}/{MESSAGES}.parquet*")
+
+
 def _store_stream(spark: SparkSession, records: DataFrame, base: str, table: str | None = None) -> DataFrame:
     """Run the storage stream until caught up into a (created if absent) tick table."""
     table = table or table_name(base)
@@ -223,17 +228,17 @@ def _store_stream(spark: SparkSession, records: DataFrame, base: str, table: str
 def tick_storage(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the captured topic as a stream into the tick table; returns the table."""
     base = work_dir(spark, "tick_storage")
-    return _store_stream(spark, read_capture_stream(spark, folder, f"{MESSAGES}.parquet"), base)
+    return _store_stream(spark, _message_stream(spark, folder), base)
 
 
 def tick_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole capture once, then confirm a second pass on the same progress adds
     nothing; returns the table."""
     base = work_dir(spark, "tick_backfill")
-    table = _store_stream(spark, read_capture_stream(spark, folder, f"{MESSAGES}.parquet"), base)
+    table = _store_stream(spark, _message_stream(spark, folder), base)
     again = storage.backfill_ticks(
         spark,
-        read_capture_stream(spark, folder, f"{MESSAGES}.parquet"),
+        _message_stream(spark, folder),
         f"{base}/checkpoint",
         table=table_name(base),
         path=f"{base}/table",
@@ -256,12 +261,12 @@ def windowed_price_stream(spark: SparkSession, folder: str) -> DataFrame:
     """30-second windowed averages over the captured topic as a stream; each window's
     final value."""
     base = work_dir(spark, "windowed_price_stream")
-    ticks = storage.stored_ticks(read_capture_stream(spark, folder, f"{MESSAGES}.parquet"))
+    ticks = storage.stored_ticks(_message_stream(spark, folder))
     query = windowed.start_windowed_stream(
         windowed.windowed_price_stream(ticks),
         checkpoint=f"{base}/checkpoint",
         log_path=f"{base}/updates",
-        console_rows=None,
+        console=False,
         available_now=True,
         state_partitions=_state_partitions(spark),
     )
@@ -272,7 +277,7 @@ def windowed_price_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Latest price per symbol kept from the captured topic as a stream."""
     base = work_dir(spark, "stream_latest_prices")
-    ticks = storage.stored_ticks(read_capture_stream(spark, folder, f"{MESSAGES}.parquet"))
+    ticks = storage.stored_ticks(_message_stream(spark, folder))
     query = latest.start_latest_prices(
         latest.latest_prices_stream(ticks),
         f"{base}/checkpoint",
@@ -287,7 +292,7 @@ def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
 def message_inspect(spark: SparkSession, folder: str) -> DataFrame:
     """Every captured message as raw text and schemaless JSON, via a stream."""
     base = work_dir(spark, "message_inspect")
-    view = inspect.inspect_messages(read_capture_stream(spark, folder, f"{MESSAGES}.parquet"))
+    view = inspect.inspect_messages(_message_stream(spark, folder))
     query = (
         view.writeStream.format("parquet")
         .option("path", f"{base}/out")

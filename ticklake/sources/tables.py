@@ -51,11 +51,12 @@ def read_raw_files(
     if schema is not None:
         reader = reader.schema(schema)
     # A glob below the folder keeps Spark from answering through a streaming commit log.
-    target = location.rstrip("/") + "/*" if _is_dir(spark, location) else location
+    folder = _is_dir(spark, location)
+    target = location.rstrip("/") + "/*" if folder else location
     try:
         return reader.parquet(target)
     except AnalysisException:
-        if schema is None:
+        if schema is None or not folder:
             raise
         return spark.createDataFrame([], schema)
 

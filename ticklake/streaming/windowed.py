@@ -25,13 +25,18 @@ def windowed_price_stream(
     return windowed_avg(ticks.filter(F.col(time).isNotNull()).withWatermark(time, watermark), duration, time=time)
 
 
-def _emit(log_path: str | None, console_rows: int | None):
+def _emit(log_path: str | None, console: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if log_path and console:
+            batch = batch.persist()  # both read it, but its input counts once
         if log_path:
             append_batch(batch, log_path, batch_id)
-        if console_rows:
+        if console:
             print(f"-------- window updates, batch {batch_id} --------")
-            batch.orderBy("window_start", "symbol").show(console_rows, truncate=False)
+            for row in batch.orderBy("window_start", "symbol").toLocalIterator():
+                print(*row, sep=" | ")
+        if log_path and console:
+            batch.unpersist()
 
     return write
 
@@ -40,15 +45,15 @@ def start_windowed_stream(
     windows: DataFrame,
     checkpoint: str | None = None,
     log_path: str | None = None,
-    console_rows: int | None = 20,
+    console: bool = True,
     trigger: str | None = None,
     available_now: bool = False,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Emit changed windows each batch (update mode): untruncated to the console and/or
+    """Emit changed windows each batch (update mode): every row to the console and/or
     appended to an update log (`batch_id` plus the window columns). `state_partitions`
     sets the window state's partition count for a new checkpoint."""
-    writer = windows.writeStream.outputMode("update").foreachBatch(_emit(log_path, console_rows))
+    writer = windows.writeStream.outputMode("update").foreachBatch(_emit(log_path, console))
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
