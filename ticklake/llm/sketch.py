@@ -97,6 +97,6 @@ def count_keys(
     size = (rows << bits) // 8 if at_least else rows << bits
     table = np.zeros(size, np.uint8 if at_least else np.uint32)
     step = (1 << BLOCK_BITS) // 8 if at_least else 1 << BLOCK_BITS
-    for block, kept in merged.toLocalIterator():  # as many rows as blocks, whatever the data
+    for block, kept in merged.collect():  # as many rows as blocks, whatever the data
         table[block * step : (block + 1) * step] = np.frombuffer(kept, table.dtype)
     return CountMin(table, rows, bits)
