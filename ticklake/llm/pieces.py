@@ -23,6 +23,7 @@ from ticklake.llm.words import span_hashes, text_slices
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
+DECODED_IDS = 1 << 18
 
 
 class Pieces(NamedTuple):
@@ -188,13 +189,17 @@ def encode_texts(column: pa.Array, pieces: Pieces, coder: DistinctCoder) -> pa.L
 
 def decode_ids(column: pa.ListArray, pieces: Pieces) -> pa.Array:
     """Texts of id lists, without the first space; bytes that make no character become U+FFFD."""
-    ids, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-    ids, offsets = ids[offsets[0] : offsets[-1]], offsets - offsets[0]
-    size = np.diff(pieces.text_start)[ids]
-    raw = pieces.text[ranges(pieces.text_start[ids], size)].tobytes()
-    bounds = np.r_[0, np.cumsum(size)][offsets].tolist()
-    texts = (raw[a + (raw[a : a + 1] == b" ") : b] if b > a else b"" for a, b in zip(bounds, bounds[1:]))
-    return pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
+    ids, offsets, texts, row = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy(), [], 0
+    while row < len(column):
+        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + DECODED_IDS, side="right")) - 1)
+        own = ids[offsets[row] : offsets[last]]
+        size = np.diff(pieces.text_start)[own]
+        raw = pieces.text[ranges(pieces.text_start[own], size)].tobytes()
+        bounds = np.r_[0, np.cumsum(size)][offsets[row : last + 1] - offsets[row]].tolist()
+        spans = ((a + (raw[a : a + 1] == b" " and b > a), b) for a, b in zip(bounds, bounds[1:]))
+        texts += [raw[a:b].decode("utf-8", "replace") for a, b in spans]
+        row = last
+    return pa.array(texts, pa.string())
 
 
 def with_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") -> DataFrame:
