@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-KEPT = 1 << 21
+KEPT = 1 << 19
 
 
 def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
