@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm.sketch import count_keys
+from ticklake.llm.sketch import CountMin, count_keys
 from ticklake.llm.words import NOT_LETTERS, Words, mix, read_words
 
 WINDOW = 8
@@ -82,7 +82,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
         for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
             yield window_keys(words, 1)[1]
 
-    known = sc.broadcast(count_keys(items, keys_of, FILTER_BITS, rows=1, at_least=1))
+    known = sc.broadcast(tuple(count_keys(items, keys_of, FILTER_BITS, rows=1, at_least=1)))
 
     def item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +101,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
         for batch in batches:
             for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
                 at, key = window_keys(words, STRIDE)
-                hit = known.value.reached(key)
+                hit = CountMin(*known.value).reached(key)
                 at, key = at[hit], key[hit]
                 text = words.text_of(at)
                 ids = batch["doc_id"].take(pa.array(text + words.first_text))

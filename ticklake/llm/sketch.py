@@ -8,6 +8,7 @@ estimates rise; callers stay right and only have more candidates left to check.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +44,15 @@ def _partial_counts(keys: np.ndarray, rows: int, bits: int) -> Iterator[pa.Recor
     )
 
 
-class CountMin:
-    """A merged sketch: whether a key occurs often enough, or about how often it occurs."""
+class CountMin(NamedTuple):
+    """A merged sketch: whether a key occurs often enough, or about how often it occurs.
 
-    def __init__(self, table: np.ndarray, rows: int, bits: int):
-        self.table, self.rows, self.bits = table, rows, bits
+    Broadcast it as a plain tuple: executors then need not have this module to read it.
+    """
+
+    table: np.ndarray
+    rows: int
+    bits: int
 
     def reached(self, keys: np.ndarray) -> np.ndarray:
         """True for every key that was counted `at_least` times, and for a few others."""

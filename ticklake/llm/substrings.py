@@ -97,7 +97,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, sketch_bits: int = 27)
             fresh = np.r_[True, (low[1:] != low[:-1]) | (text[1:] != text[:-1])][: len(low)]
             yield low[fresh]
 
-    seen = spark.sparkContext.broadcast(count_keys(docs.select("text"), keys_of, sketch_bits))
+    seen = spark.sparkContext.broadcast(tuple(count_keys(docs.select("text"), keys_of, sketch_bits)))
     smallest = np.iinfo(np.int64).min
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"),
@@ -108,7 +108,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, sketch_bits: int = 27)
 
     def offer(block: pa.Table) -> pa.Table:
         parts = []
-        for words, ids, at, hashes in _candidates(block, seen.value, window):
+        for words, ids, at, hashes in _candidates(block, CountMin(*seen.value), window):
             parts.append(_first_docs(hashes, ids[words.text_of(at)]))
         hashes, first = _first_docs(*(np.concatenate(x) for x in zip(*parts)))
         bins = (hashes % np.uint64(blocks)).astype(np.int32)
@@ -145,11 +145,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, sketch_bits: int = 27)
 
     def clean(block: pa.Table, answers: pa.Table) -> pa.Table:
         outer = [np.frombuffer(b"".join(answers[k].to_pylist()), t) for k, t in (("hashes", np.uint64), ("first", np.int64))]
-        parts = [_first_docs(h, ids[w.text_of(at)]) for w, ids, at, h in _candidates(block, seen.value, window)]
+        parts = [_first_docs(h, ids[w.text_of(at)]) for w, ids, at, h in _candidates(block, CountMin(*seen.value), window)]
         parts.append((outer[0], outer[1]))
         known, smallest = _first_docs(*(np.concatenate(x) for x in zip(*parts)))
         out = []
-        for words, ids, at, hashes in _candidates(block, seen.value, window):
+        for words, ids, at, hashes in _candidates(block, CountMin(*seen.value), window):
             late = at[smallest[np.searchsorted(known, hashes)] < ids[words.text_of(at)]] if len(at) else at
             edge = np.zeros(len(words.hash) + 1, np.int64)
             np.add.at(edge, late, 1)

@@ -119,11 +119,12 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """Add each text's probability of being toxic. Null and empty texts get the base rate's odds."""
-    sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    sent = docs.sparkSession.sparkContext.broadcast((model.term_of, *model.machine))
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
-        return pa.array(ToxicityModel(*sent.value).score(text), pa.float64())
+        term_of, *machine = sent.value
+        return pa.array(ToxicityModel(term_of, FactorizationMachine(*machine)).score(text), pa.float64())
 
     return docs.withColumn(column, score("text"))
 
