@@ -48,9 +48,9 @@ def test_odd_rows(spark):
     rows = [
         (1, [1.0, 2.0], 0), (2, [2.0, 4.0], 0), (3, [1.0, 2.0], 1), (4, [1.0, 2.0], None), (5, None, 0), (6, [0.0, 0.0], 0),
         (7, [1.0, None], 0), (8, [float("nan"), 1.0], 0), (9, [float("inf"), 1.0], 0), (10, [], 0), (11, [1.0, 2.0, 0.0], 0),
-        (12, [1e-30, 2e-30], 0), (None, [1.0, 2.0], 0),
+        (12, [1e-30, 2e-30], 0), (None, [1.0, 2.0], 0), (13, [1.0, 2.0, 0.001], 0),
     ]
     got = {r.vec_id: (r.n_links, r.component_id) for r in group_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
-    expected = {i: (0, i) for i in [3, 4, 5, 6, 7, 8, 9, 10, 11, None]} | {1: (2, 1), 2: (2, 1), 12: (2, 1)}
+    expected = {i: (0, i) for i in [3, 4, 5, 6, 7, 8, 9, 10, None]} | {1: (2, 1), 2: (2, 1), 12: (2, 1), 11: (1, 11), 13: (1, 11)}
     assert got == expected
     assert group_vectors(spark.createDataFrame([], SCHEMA)).collect() == []

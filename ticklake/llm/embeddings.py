@@ -3,8 +3,9 @@
 Unit vectors are projected to eight dimensions and rounded to the nearest point of the E8 lattice,
 in several tables with their own projections. A vector also visits the lattice points next nearest
 to it. Vectors of one label that meet at a point are compared by cosine. Equal vectors are one
-class. A point with many vectors is split into pairs of blocks, and a task returns counts and
-components, never pairs.
+class. Only points that several classes visit are compared: one task takes many small ones, and a
+point with many vectors is split into pairs of blocks. A task returns counts and components, never
+pairs.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from ticklake.llm.graph import components
 from ticklake.llm.words import mix
@@ -26,6 +28,9 @@ TABLES = 8
 PROBES = 5
 SCALE = 0.7
 BLOCK_ROWS = 1000
+TASK_ROWS = 4096
+"""Visits to small cells that one task compares, about."""
+NO_CELL = np.iinfo(np.int64).max
 PAIRS = 1 << 14
 _ROOTS = np.array(
     [
@@ -71,8 +76,7 @@ def lattice_cells(vectors: np.ndarray, label: np.ndarray) -> np.ndarray:
     return np.stack(cells, axis=1)
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
@@ -90,23 +94,27 @@ def _cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = lattice_cells(_unit(_matrix(part["embedding"])), part["label"].to_numpy())
             offsets = np.arange(len(part) + 1, dtype=np.int32) * cells.shape[1]
             yield pa.RecordBatch.from_arrays(
-                [part["first"], pa.ListArray.from_arrays(offsets, pa.array(np.sort(cells, axis=1).ravel()))],
-                names=["first", "cells"],
+                [part["first"], part["copies"], part["embedding"], pa.ListArray.from_arrays(offsets, pa.array(cells.ravel()))],
+                names=["first", "copies", "embedding", "cells"],
             )
 
 
-def _compare(task: pa.Table) -> pa.Table:
-    """Links of one cell, or of two of its blocks: partners of each class, and one linked class."""
-    first, copies, part = (task[k].to_numpy() for k in ("first", "copies", "part"))
-    cells = task["cells"].combine_chunks().flatten().to_numpy().reshape(len(task), -1)
-    vectors, cell = _unit(_matrix(task["embedding"])), task["cell"][0].as_py()
-    left = np.flatnonzero(part == part.min())
-    right = np.flatnonzero(part == part.max())
+def _padded(lists: pa.ChunkedArray, fill: float) -> np.ndarray:
+    """Lists of any lengths as a matrix, filled up at the end of its rows."""
+    lists = lists.combine_chunks()
+    size = np.diff(lists.offsets.to_numpy())
+    table = np.full((len(lists), size.max(initial=0)), fill)
+    table[np.arange(table.shape[1]) < size[:, None]] = lists.flatten().to_numpy()
+    return table
+
+
+def _links(vectors: np.ndarray, cells: np.ndarray, cell: int, within: bool, left: np.ndarray, right: np.ndarray):
+    """Linked rows of one cell, between its two blocks or within one."""
     a, b = np.nonzero(vectors[left] @ vectors[right].T >= COSINE - 1e-9)
     a, b = left[a], right[b]
-    one_block = part.min() == part.max()
-    a, b = (a[a < b], b[a < b]) if one_block else (a, b)
-    kept = []
+    if within:
+        a, b = a[a < b], b[a < b]
+    kept = [np.zeros(0, bool)]
     for at in range(0, len(a), PAIRS):  # a pair counts only in the smallest cell that both visit
         i, j = a[at : at + PAIRS], b[at : at + PAIRS]
         exact = (vectors[i] * vectors[j]).sum(axis=1) >= COSINE
@@ -115,21 +123,34 @@ def _compare(task: pa.Table) -> pa.Table:
             own = cells[i, k]
             earlier |= (own < cell) & (cells[j] == own[:, None]).any(axis=1)
         kept.append(exact & ~earlier)
-    kept = np.concatenate([np.zeros(0, bool), *kept])
-    a, b = a[kept], b[kept]
-    links = np.bincount(a, copies[b], len(task)) + np.bincount(b, copies[a], len(task))
-    root = np.arange(len(task))
-    while True:
-        low = np.minimum(root[a], root[b])
-        following = root.copy()
-        np.minimum.at(following, a, low)
-        np.minimum.at(following, b, low)
-        following = following[following]
-        if (following == root).all():
-            break
-        root = following
+    kept = np.concatenate(kept)
+    return a[kept], b[kept]
+
+
+def _compare(task: pa.Table) -> pa.Table:
+    """Links of many small cells, or of two blocks of a large one.
+
+    Returns for each visit of a linked class the number of its partners, and one linked class.
+    """
+    first, copies, part, other, cell = (task[k].to_numpy() for k in ("first", "copies", "part", "other", "cell"))
+    vectors, cells = _unit(_padded(task["embedding"], 0.0)), _padded(task["cells"], NO_CELL)
+    links, root = np.zeros(len(task), np.int64), np.arange(len(task))
+    order = np.lexsort((part, cell))
+    for rows in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+        within = part[rows[0]] == other[rows[0]]
+        low = part[rows] < other[rows]
+        left, right = (rows, rows) if within else (rows[low], rows[~low])
+        a, b = _links(vectors, cells, cell[rows[0]], within, left, right)
+        if not len(a):
+            continue
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        while (root[a] != root[b]).any():
+            least = np.minimum(root[a], root[b])
+            np.minimum.at(root, a, least)
+            np.minimum.at(root, b, least)
     rows = np.flatnonzero(links)
-    return pa.table({"first": first[rows], "links": links[rows].astype(np.int64), "other": first[root[rows]]})
+    return pa.table({"first": first[rows], "links": links[rows], "other": first[root[rows]]})
 
 
 def group_vectors(vectors: DataFrame) -> DataFrame:
@@ -141,9 +162,8 @@ def group_vectors(vectors: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "label"
-    )
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("embedding"), "label")
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = ~odd & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     rows = rows.select("vec_id", "label", F.when(F.coalesce(sound, F.lit(False)), F.col("embedding")).alias("embedding"))
@@ -155,16 +175,23 @@ def group_vectors(vectors: DataFrame) -> DataFrame:
     groups = valid.groupBy("same").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     classes = valid.join(groups, "same").where("vec_id = first").dropDuplicates(["same"])
     classes = classes.select("first", "copies", "label", "embedding")
-    cells = classes.select("first", "label", "embedding").mapInArrow(_cells_of, "first long, cells array<long>")
-    cells.write.parquet(f"{folder}/cells")
-    cells = spark.read.parquet(f"{folder}/cells")
-    visits = cells.select("first", F.explode("cells").alias("cell"))
+    classes.mapInArrow(_cells_of, f"first long, copies long, embedding {kind}, cells array<long>").write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
+    visits = classes.select("first", F.explode("cells").alias("cell"))
     shared = visits.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / BLOCK_ROWS)
-    met = visits.join(shared.select("cell", parts.alias("parts")), "cell")
-    met = met.withColumn("part", F.pmod(F.xxhash64("first"), "parts"))
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    tasks = met.join(classes, "first").join(cells, "first").groupBy("cell", F.least("part", "other"), F.greatest("part", "other"))
+    met = visits.join(shared, "cell").groupBy("first").agg(F.collect_list(F.struct("cell", "n")).alias("met"))
+    met.write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+    groups_of_cells = 1 + (met.agg(F.sum(F.size("met"))).first()[0] or 0) // TASK_ROWS
+    dealt = classes.drop("cells").join(met, "first").select(
+        "first", "copies", "embedding", F.col("met.cell").alias("cells"), F.explode("met").alias("at")
+    )
+    dealt = dealt.withColumn("cell", F.col("at.cell")).withColumn("parts", F.ceil(F.col("at.n") / BLOCK_ROWS)).drop("at")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("first"), "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    small = F.col("parts") == 1
+    task = F.when(small, F.pmod(F.xxhash64("cell"), F.lit(groups_of_cells))).otherwise(F.col("cell"))
+    tasks = dealt.groupBy(task, small, F.least("part", "other"), F.greatest("part", "other"))
     found = tasks.applyInArrow(_compare, "first long, links long, other long")
     found.write.parquet(f"{folder}/links")
     found = spark.read.parquet(f"{folder}/links")
