@@ -73,7 +73,18 @@ def test_answers_are_written_once(spark):
     calls = open(log).read().count("call")
     again = answer_once(spark, prompts, ScriptedFactory(log), out)
     assert again.count() == 4
-    assert open(log).read().count("call") == calls == 3
+    assert calls == 3 and open(log).read().count("call") == 4  # only the failed question is asked again
+
+
+def test_failed_calls_are_asked_again(spark):
+    scratch = tempfile.mkdtemp()
+    log, out = os.path.join(scratch, "calls"), os.path.join(scratch, "answers")
+    first = answer_once(spark, build_prompts(questions(spark), context(spark)), ScriptedFactory(log), out)
+    failed = {r.question_id for r in first.filter("error like '%unavailable%'").collect()}
+    assert len(failed) == 1
+    mended = questions(spark).selectExpr("question_id", "replace(question, 'fail', 'answer') as question")
+    second = answer_once(spark, build_prompts(mended, context(spark)), ScriptedFactory(log), out).collect()
+    assert len(second) == 4 and all(r.answer for r in second if r.question_id in failed)
 
 
 def test_no_credentials_fails_before_any_job(monkeypatch):
@@ -97,7 +108,7 @@ def test_saved_replies_are_reused(spark):
     calls = open(log).read().count("call")
     again = {r.question_id: (r.answer, r.error) for r in complete(prompts, ScriptedFactory(log), 2, record=record).collect()}
     assert again == first
-    assert open(log).read().count("call") == calls == 3
+    assert calls == 3 and open(log).read().count("call") == 4  # the failed call was not saved
 
 
 def test_analyst_job_refuses_without_credentials(spark, sf0001, monkeypatch):

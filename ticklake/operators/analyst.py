@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from typing import Protocol
@@ -79,8 +80,8 @@ def demo_answers(questions: DataFrame, summary: DataFrame) -> DataFrame:
 class CallRecord:
     """Saved replies, one small JSON file per question id, on any Arrow file system.
 
-    A task looks a question up before calling the model and saves the reply (or error)
-    right after, written to a temporary name and renamed into place, so a retried task
+    A task looks a question up before calling the model and saves the reply right after,
+    written to a temporary name and renamed into place, so a retried task
     or a later run finds it and does not call again.
     """
 
@@ -131,7 +132,7 @@ def _answer_partition(
                     saved = record.get(qid) if record else None
                     if saved is None:
                         answer, error = ask(client_box, prompt)
-                        if record:
+                        if record and error is None:
                             record.put(qid, answer, error)
                     else:
                         answer, error = saved
@@ -168,18 +169,29 @@ def answer_once(
 ) -> DataFrame:
     """Answer questions not yet answered at `out_path`, append them, and read all back.
 
+    A question whose call failed is asked again on the next run; its newest row counts.
+
     Reading back from storage means a later action never calls the model again, and a
     rerun resumes: questions already answered are skipped. Replies are also saved per
     question as they arrive, so a retried task reuses them instead of calling again, and
     a retried task's output files replace the failed attempt's, so rows are not duplicated.
     """
     try:
-        done = spark.read.parquet(out_path).select("question_id")
+        done = _newest_answers(spark, out_path).filter(F.col("error").isNull()).select("question_id")
         todo = prompts.join(done, "question_id", "left_anti")
     except AnalysisException:
         todo = prompts
-    complete(todo, factory, concurrency, record=_record_uri(out_path)).write.mode("append").parquet(out_path)
-    return spark.read.parquet(out_path)
+    answers = complete(todo, factory, concurrency, record=_record_uri(out_path))
+    answers.withColumn("run", F.lit(time.time_ns())).write.mode("append").parquet(out_path)
+    return _newest_answers(spark, out_path)
+
+
+def _newest_answers(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rows that the last run to ask each question saved for it."""
+    saved = spark.read.parquet(out_path)
+    newest = saved.groupBy(F.col("question_id").alias("asked")).agg(F.max("run").alias("newest"))
+    same = F.col("question_id").eqNullSafe(F.col("asked")) & (F.col("run") == F.col("newest"))
+    return saved.join(newest, same, "left_semi").drop("run")
 
 
 def _record_uri(out_path: str) -> str:
