@@ -22,8 +22,10 @@ from ticklake.schema import STORED_TICK_COLUMNS
 
 OUTPUT_SCHEMA = (
     "event_time string, symbol string, price double, volume double, source string, timestamp timestamp, "
-    "sma double, ret double, volatility double"
+    "price_text string, volume_text string, sma double, ret double, volatility double"
 )
+# pandas takes NaN for NULL, so the numbers as they came travel beside it as text.
+EXACT = {"price_text": "price", "volume_text": "volume"}
 STATE_SCHEMA = "prices array<double>"
 
 
@@ -42,7 +44,7 @@ def _step(n: int):
         if k == 0:
             ret.iloc[:1] = np.nan
         vol = ret.rolling(n, min_periods=n).std(ddof=1)
-        out = pdf[list(STORED_TICK_COLUMNS)].copy()
+        out = pdf[[*STORED_TICK_COLUMNS, *EXACT]].copy()
         out["sma"] = sma.iloc[k:].to_numpy()
         out["ret"] = ret.iloc[k:].to_numpy()
         out["volatility"] = vol.iloc[k:].to_numpy()
@@ -55,7 +57,10 @@ def _step(n: int):
 
 def stream_indicators(ticks: DataFrame, n: int = 5) -> DataFrame:
     """Streaming indicators per symbol (append output); rows need a symbol and a time."""
-    rows = ticks.filter(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()).select(*STORED_TICK_COLUMNS)
-    return rows.groupBy("symbol").applyInPandasWithState(
+    rows = ticks.filter(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()).select(
+        *STORED_TICK_COLUMNS, *[F.col(name).cast("string").alias(text) for text, name in EXACT.items()]
+    )
+    stepped = rows.groupBy("symbol").applyInPandasWithState(
         _step(n), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return stepped.withColumns({name: F.col(text).cast("double") for text, name in EXACT.items()}).drop(*EXACT)
