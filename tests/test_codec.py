@@ -50,6 +50,7 @@ def test_event_time_grammar(spark):
         "2024-01-01T00:00:05.123456": dt.datetime(2024, 1, 1, 0, 0, 5, 123456),
         "2024-01-01 00:00:05.5": dt.datetime(2024, 1, 1, 0, 0, 5, 500000),
         "2024-01-01T02:00:05+02:00": dt.datetime(2024, 1, 1, 0, 0, 5),
+        "2024-01-01T02:00:05+02": dt.datetime(2024, 1, 1, 0, 0, 5),
         "2024-01-01T00:00:05-05:00": dt.datetime(2024, 1, 1, 5, 0, 5),
         "2024-01-01T00:00:05Z": dt.datetime(2024, 1, 1, 0, 0, 5),
         "nope": None,

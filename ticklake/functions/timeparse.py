@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time grammar: date, `T` or a space, time with an optional fraction of up
-# to six digits, then an optional zone offset (`Z`, `+hh:mm`, `+hhmm`).
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:?\d{2})$"
+# to six digits, then an optional zone offset (`Z`, `+hh:mm`, `+hhmm`, `+hh`).
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ZONE_SUFFIX_PATTERN = r":\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 MICROS_PER_DAY = 86_400_000_000
 
