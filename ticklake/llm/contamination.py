@@ -1,11 +1,9 @@
 """Documents that hold a benchmark item, with up to a quarter of its words edited.
 
-Words are runs of letters in lower case. Short windows of items and documents go through random
-walks that copy or skip words by hash, after which an inserted or dropped word shifts little: edit
-distance becomes Hamming distance. Words sampled at fixed places of the walk make a key; windows
-with an equal key in one of several walks are candidates. Every window of an item has keys, so a
-document needs them only at every other word. Then the item's whole width is compared by exact edit
-distance around the place of the match.
+Words are runs of letters in lower case. An item that may have k edits is cut into k + 1 pieces, so
+at least one piece stands unedited in every document that holds the item. The first words of each
+piece are its key, and documents are searched for the keys at every word, so no match is missed.
+Then the item's whole width is compared by exact edit distance around the place of the match.
 """
 
 from __future__ import annotations
@@ -18,34 +16,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.sketch import CountMin, count_keys
-from ticklake.llm.words import NOT_LETTERS, Words, mix, read_words
+from ticklake.llm.words import NOT_LETTERS, Words, read_words, window_hashes
 
-WINDOW = 8
-STRIDE = 2
-WALKS = 4
-SAMPLES = 9
+SHORTEST = 8
+KEY_WORDS = 3
+BAND = 8
 SIMILARITY = 0.75
 FILTER_BITS = 24
 RESULT = "doc_id long, item_id long, first_word long, edits long, similarity double"
 
 
-def window_keys(words: Words, stride: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and key of windows that start at every `stride`-th word; WALKS keys for each."""
-    left = np.repeat(words.text_word[1:], words.counts) - np.arange(len(words.hash))
-    place = np.arange(len(words.hash)) - np.repeat(words.text_word[:-1], words.counts)
-    start = np.flatnonzero((left >= WINDOW) & (place % stride == 0))
+def key_sizes(similarity: float) -> range:
+    """Numbers of words that keys can have; only the pieces of short items have fewer than KEY_WORDS."""
+    return range(max(1, min(KEY_WORDS, int(SHORTEST / ((1 - similarity) * SHORTEST + 1)))), KEY_WORDS + 1)
+
+
+def piece_keys(words: Words, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """First word and key of each piece of each item."""
+    pieces = ((1 - similarity) * words.counts).astype(np.int64) + 1
+    pieces[words.counts < SHORTEST] = 0
+    item = np.repeat(np.arange(len(pieces)), pieces)
+    piece = np.arange(len(item)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    first = words.text_word[item] + piece * words.counts[item] // pieces[item]
+    size = np.minimum(KEY_WORDS, words.counts[item] // pieces[item])
     starts, keys = [], []
-    for walk in range(WALKS):
-        own = np.r_[mix(words.hash, 100 + walk), np.zeros(2 * WINDOW + 1, np.uint64)]
-        sampled = np.random.default_rng(walk).choice(2 * WINDOW - 2, SAMPLES, replace=False)
-        at, end, key = start.copy(), start + WINDOW, np.full(len(start), walk + 1, np.uint64)
-        for step in range(sampled.max() + 1):
-            word = own[at]
-            if step in sampled:
-                key = mix(key ^ np.where(at < end, word, np.uint64(0)))
-            at += ((word >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-        starts.append(start)
-        keys.append(key)
+    for n in key_sizes(similarity):
+        at, key = window_hashes(words, n)
+        chosen = np.isin(at, first[size == n])
+        starts.append(at[chosen])
+        keys.append(key[chosen])
     return np.concatenate(starts), np.concatenate(keys)
 
 
@@ -70,7 +69,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     """(doc_id, item_id, first_word, edits, similarity) of every item found in a document.
 
     Similarity is 1 - edits / words of the item. Reads `doc_id` and `text`, `item_id` and `text`.
-    Null and empty texts hold nothing; items of fewer than WINDOW words are not looked for, as
+    Null and empty texts hold nothing; items of fewer than SHORTEST words are not looked for, as
     they occur by chance. Rows that share a doc_id count as one document, null ids too. Each item
     is reported once for each document, at its closest place.
     """
@@ -80,14 +79,14 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
-            yield window_keys(words, 1)[1]
+            yield piece_keys(words, similarity)[1]
 
     known = sc.broadcast(tuple(count_keys(items, keys_of, FILTER_BITS, rows=1, at_least=1)))
 
     def item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
-                at, key = window_keys(words, 1)
+                at, key = piece_keys(words, similarity)
                 text = words.text_of(at)
                 ids = batch["item_id"].take(pa.array(text + words.first_text))
                 packed = [words.hash[a:b].tobytes() for a, b in zip(words.text_word, words.text_word[1:])]
@@ -100,7 +99,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     def document_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
-                at, key = window_keys(words, STRIDE)
+                at, key = map(np.concatenate, zip(*(window_hashes(words, n) for n in key_sizes(similarity))))
                 hit = CountMin(*known.value).reached(key)
                 at, key = at[hit], key[hit]
                 text = words.text_of(at)
@@ -110,7 +109,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 
     all_items = items.mapInArrow(item_keys, "key long, item_id long, offset long, item binary")
     hits = docs.mapInArrow(document_keys, "key long, doc_id long, place long")
-    band = F.floor((F.col("place") - F.col("offset")) / WINDOW).alias("band")
+    band = F.floor((F.col("place") - F.col("offset")) / BAND).alias("band")
     matches = hits.join(all_items.select("key", "item_id", "offset"), "key").select("doc_id", "item_id", band).distinct()
     sizes = all_items.groupBy("item_id").agg(F.first("item").alias("item"))
     places = (
@@ -129,8 +128,8 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
                     for place in places[i]:
                         item = np.frombuffer(place["item"], np.uint64)
                         slack = int(len(item) * (1 - similarity)) + 1
-                        lo = max(0, place["band"] * WINDOW - slack)
-                        near = own[lo : (place["band"] + 1) * WINDOW + len(item) + slack]
+                        lo = max(0, place["band"] * BAND - slack)
+                        near = own[lo : (place["band"] + 1) * BAND + len(item) + slack]
                         if np.isin(item, near).sum() < similarity * len(item):
                             continue  # each word that is missing costs an edit
                         edits, end = closest_part(item, near)
