@@ -41,3 +41,13 @@ def test_repeats_are_added_and_redacted(spark):
     texts = {r.text for r in clean.where(F.expr("doc_id is null or doc_id < 10")).collect()}
     assert texts == {"Call [PHONE] today. Later: [PHONE], please. Build 2026 is out.", None, "", "no data", "mail é [EMAIL] now"}
     assert with_personal_data(docs.limit(0), learn_factors(docs.limit(0))).collect() == []
+
+
+def test_every_repeat_gets_the_label(spark):
+    """A number given in full once, before or after its many repeats, is found in all of them."""
+    orders = lambda i: " ".join(f"See order {n}-{i} too." for n in range(300, 320))
+    filler = [(i, f"call +1 (555) 010-{i} now. {orders(i)}") for i in range(2000, 2200)]
+    full, part = "Call +1 (555) 010-7788 today.", " Then ask for 010-7788 again."
+    docs = spark.createDataFrame([*filler, (1, full + part * 60), (2, part * 60 + full)], "doc_id long, text string")
+    found = with_personal_data(docs, learn_factors(docs)).where("doc_id < 10").collect()
+    assert [len(r.added_spans) for r in found] == [60, 60]

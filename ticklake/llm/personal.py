@@ -2,9 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. The random field labels all
 tokens that hold a digit or an at sign. Its factors are the token's shape, the word before it, the
-label of the token next to it, and, across the whole document, the label of the last token with the
-same digits or letters. Loopy message passing makes these agree, so that a part of a phone number
-that stands alone later in the text is found as well. What patterns found is fixed.
+label of the token next to it, and, across the whole document, the label of one token with the same
+digits or letters: the first that a pattern matched, or else the first. So a label is two steps from
+every repeat, however many there are. Loopy message passing makes these agree, so that a part of a
+phone number that stands alone later in the text is found as well. What patterns found is fixed.
 
 The factors are trained apart from each other, by counting labels over all documents. A token that
 no pattern matches but that repeats a matched one counts as unlabelled.
@@ -28,8 +29,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 KINDS = ["email", "ip", "card", "phone"]
 LABELS = 1 + len(KINDS)  # 0 is no personal data
 BUCKETS = 4096
-ROUNDS = 12
 DAMPING = 0.5
+SETTLED = 1e-3
 MIN_REPEATED = 5
 
 _LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
@@ -87,7 +88,7 @@ class Graph(NamedTuple):
     """Whether a token without a label repeats one that has a label."""
     chain: np.ndarray
     skip: np.ndarray
-    """Pairs of tokens: next to each other, and with equal content."""
+    """Pairs of tokens: next to each other, and with equal content, of which the first is the hub."""
 
 
 def _bucket(text: str) -> int:
@@ -102,7 +103,7 @@ def _content(token: str) -> str:
 def build_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
     rows, chain, skip, repeats = [], [], [], []
     for i, (text, found) in enumerate(zip(texts, spans)):
-        found, last_with, labelled, end, k = sorted(found, key=lambda s: s[1]), {}, set(), -9, 0
+        found, hub, labelled, end, k = sorted(found, key=lambda s: s[1]), {}, set(), -9, 0
         first = len(rows)
         for match in _TOKEN.finditer(text):
             raw = match[0]
@@ -116,9 +117,8 @@ def build_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
             content, n = _content(token), len(rows)
             if match.start() <= end + 1:
                 chain.append((n - 1, n))
-            if content in last_with and len(content) >= MIN_REPEATED:
-                skip.append((last_with[content], n))
-            last_with[content] = n
+            if content not in hub or label and content not in labelled:
+                hub[content] = n
             if label:
                 labelled.add(content)
             words = text[max(0, match.start() - 40) : match.start()].split()
@@ -127,6 +127,8 @@ def build_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
             repeats.append(content)
             end = match.end()
         for n in range(first, len(rows)):
+            if hub[repeats[n]] != n and len(repeats[n]) >= MIN_REPEATED:
+                skip.append((hub[repeats[n]], n))
             repeats[n] = rows[n][5] == 0 and repeats[n] in labelled
     columns = np.array(rows, np.int64).reshape(-1, 6).T
     pairs = lambda found: np.array(found, np.int64).reshape(-1, 2)
@@ -170,10 +172,14 @@ def _factors(rows: list[tuple]) -> Factors:
 
 
 def token_labels(graph: Graph, factors: Factors) -> np.ndarray:
-    """Most likely label of each token after loopy message passing over all texts at once."""
+    """Most likely label of each token after loopy message passing over all texts at once.
+
+    A text's messages are passed until they settle. Should they swing for ever, they end after as
+    many rounds as the text has tokens, which is as far as a label can travel, and a few to damp.
+    """
     own = factors.shape[graph.shape] + factors.before[graph.before]
     fixed = graph.label > 0
-    own[fixed] = -50.0
+    own[fixed] = -1e9  # more than the messages of all repeats together
     own[fixed, graph.label[fixed]] = 0.0
     pairs = np.concatenate([graph.chain, graph.skip])
     source, target = np.r_[pairs[:, 0], pairs[:, 1]], np.r_[pairs[:, 1], pairs[:, 0]]
@@ -181,13 +187,20 @@ def token_labels(graph: Graph, factors: Factors) -> np.ndarray:
     potential = np.concatenate([np.repeat(t[None], len(p), 0) for t, p in ((factors.chain, graph.chain), (factors.skip, graph.skip))])
     potential = np.concatenate([potential, potential])
     message = np.zeros((len(source), LABELS))
-    belief = own
-    for _ in range(ROUNDS if len(pairs) else 0):
-        sent = np.logaddexp.reduce((belief[source] - message[back])[:, :, None] + potential, axis=1)
+    belief = own.copy()
+    text = graph.text[source]
+    rounds_left = np.bincount(graph.text) + 20
+    moving = np.arange(len(source))
+    while len(moving):
+        sent = np.logaddexp.reduce((belief[source[moving]] - message[back[moving]])[:, :, None] + potential[moving], axis=1)
         sent -= np.logaddexp.reduce(sent, axis=1, keepdims=True)
-        message = DAMPING * message + (1 - DAMPING) * sent
-        belief = own.copy()
-        np.add.at(belief, target, message)
+        change = (1 - DAMPING) * (sent - message[moving])
+        message[moving] += change
+        np.add.at(belief, target[moving], change)
+        rounds_left -= 1
+        unsettled = np.zeros(len(rounds_left), bool)
+        unsettled[text[moving[np.abs(change).max(axis=1) > SETTLED]]] = True
+        moving = moving[(unsettled & (rounds_left > 0))[text[moving]]]
     return belief.argmax(axis=1)
 
 
