@@ -17,10 +17,12 @@ def brute_force(rows: list[tuple]) -> dict:
     best: dict = {}
     for doc, text in rows:
         for passage in [*(text or "").split("\n"), *re.split(r"\n[ \t\r]*\n", text or "")]:
+            scores = []
             for licence, template in TEMPLATES:
                 a, b = bigrams(passage), bigrams(template)
-                dice = 2 * len(a & b) / (len(a) + len(b))
-                if dice >= THRESHOLD:
+                scores.append((2 * len(a & b) / (len(a) + len(b)), licence))
+            for dice, licence in scores:
+                if dice >= THRESHOLD and dice == max(scores)[0]:
                     best[doc, licence] = max(dice, best.get((doc, licence), 0))
     return best
 
@@ -39,3 +41,9 @@ def test_matches_brute_force(spark):
     got = {(r.doc_id, r.licence): r.similarity for r in find_licences(docs).collect()}
     assert got == brute_force(rows)
     assert find_licences(docs.limit(0)).collect() == []
+
+
+def test_related_licences_are_told_apart(spark):
+    lines = {name: text for name, text in TEMPLATES if text.startswith("This work is licensed under the GNU")}
+    docs = spark.createDataFrame([(i, f"Some text.\n{text}\nMore.") for i, text in enumerate(lines.values())], "doc_id long, text string")
+    assert sorted((r.doc_id, r.licence) for r in find_licences(docs).collect()) == list(enumerate(lines))

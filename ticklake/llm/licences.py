@@ -5,6 +5,9 @@ lower-case words of letters and digits. Dice is 2 * shared / (own + template's),
 t a passage can only match a template if its number of bigrams lies between the template's times
 t / (2 - t) and times (2 - t) / t. It also has to share so many bigrams that it must hold one of a
 few words chosen for each template. Both tests leave out most passages and lose no match.
+
+Notices of related licences differ in a word or two, so a passage counts only for the licence whose
+template is closest.
 """
 
 from __future__ import annotations
@@ -113,6 +116,7 @@ def find_licences(
 ) -> DataFrame:
     """(doc_id, licence, similarity, passage): the best passage for each licence in a document.
 
+    A passage stands for its most similar licence alone, or for several that are equally similar.
     Reads `doc_id` and `text` and ignores other columns. Null and empty texts hold no licence.
     Rows that share a doc_id, null included, count as one document. Of passages with equal
     similarity the shortest is given. Templates of fewer than two words match nothing.
@@ -144,10 +148,12 @@ def find_licences(
     size, template = F.size("own"), F.size("template")
     fitting = signed.join(F.broadcast(known), "sign").where((size >= low * template) & (size <= high * template))
     scored = fitting.withColumn("similarity", 2 * F.size(F.array_intersect("own", "template")) / (size + template))
+    matches = scored.where(F.col("similarity") >= threshold).groupBy("doc_id", "passage")
+    closest = matches.agg(F.max("similarity").alias("similarity"), F.collect_set(F.struct("similarity", "licence")).alias("all"))
+    named = closest.select("doc_id", "passage", "similarity", F.explode("all").alias("match")).where("match.similarity = similarity")
     best = F.max_by(F.struct("similarity", "passage"), F.struct("similarity", -F.length("passage"), "passage")).alias("best")
     return (
-        scored.where(F.col("similarity") >= threshold)
-        .groupBy("doc_id", "licence")
+        named.groupBy("doc_id", F.col("match.licence").alias("licence"))
         .agg(best)
         .select("doc_id", "licence", "best.similarity", "best.passage")
     )
