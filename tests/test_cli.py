@@ -67,3 +67,13 @@ def test_windowed_and_latest_commands(spark, sf0001):
     assert log.count() > 0
     main(["latest", "--capture", f"{base}/topic", "--checkpoint", f"{base}/cp-l", "--out", f"{base}/latest", "--available-now"])
     assert latest.current_latest(spark.read.parquet(f"{base}/latest")).count() > 0
+
+
+def test_clean_and_compact_commands(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="ticklake-cli-")
+    ticks = spark.read.parquet(os.path.join(sf0001, "price_ticks.parquet"))
+    main(["clean", "--ticks", os.path.join(sf0001, "price_ticks.parquet"), "--out", base])
+    assert 0 < spark.read.parquet(f"{base}/quarantine").count() < ticks.count() - spark.read.parquet(f"{base}/ticks").count() + 1
+    ticks.repartition(9).write.option("path", f"{base}/old").saveAsTable("ticks_cli_compact")
+    main(["compact", "--table", "ticks_cli_compact", "--path", f"{base}/new"])
+    assert len(spark.table("ticks_cli_compact").inputFiles()) == 1 and spark.table("ticks_cli_compact").count() == ticks.count()

@@ -15,8 +15,10 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ticklake.operators.analyst import OpenAIChatFactory, answer_once
+from ticklake.operators.cleaning import clean_ticks, unusable_ticks
 from ticklake.plans import dashboard as dash
 from ticklake.session import build_session
+from ticklake.sources.compaction import compact_table
 from ticklake.sources.tables import read_ticks
 from ticklake.sources.topic import KafkaTopic, read_capture_stream, read_topic
 from ticklake.streaming import ingest, inspect, latest, storage, windowed
@@ -95,6 +97,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--topic", default="quote_ticks")
     p.add_argument("--capture-out", help="append records to this folder instead of Kafka")
 
+    p = sub.add_parser("clean", help="write the cleaned ticks and the rows they leave out")
+    p.add_argument("--ticks", required=True, help="tick table name or location")
+    p.add_argument("--out", required=True, help="folder for ticks/ and quarantine/")
+
+    p = sub.add_parser("compact", help="rewrite a tick table as few large files in time order")
+    p.add_argument("--table", required=True, help="catalog table; no job may write to it meanwhile")
+    p.add_argument("--path", required=True, help="new folder for its files; the old ones are kept")
+
     p = sub.add_parser("analyst", help="answer stored questions with a model, once")
     p.add_argument("--ticks", required=True, help="tick table name or location")
     p.add_argument("--questions", required=True, help="Parquet location of questions")
@@ -155,6 +165,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "republish":
         ingest.republish(read_ticks(spark, args.ticks), _sink(args), args.topic)
         return
+    elif args.command == "clean":
+        ticks = read_ticks(spark, args.ticks)
+        unusable_ticks(ticks).write.parquet(f"{args.out}/quarantine")
+        clean_ticks(ticks).write.parquet(f"{args.out}/ticks")
+        return
+    elif args.command == "compact":
+        compact_table(spark, args.table, args.path)
+        return
     else:
         factory = OpenAIChatFactory(model=args.model)
         prompts = dash.analyst_prompts(read_ticks(spark, args.ticks), spark.read.parquet(args.questions))

@@ -12,8 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.operators import aggregates, indicators, quotes
-from ticklake.operators.recent import newest_tick as newest_row
+from ticklake.operators import aggregates, cleaning, indicators, questions, quotes
+from ticklake.operators.recent import chronological, newest_tick as newest_row, series
 from ticklake.operators.analyst import ChatClient, OpenAIChatFactory, answer_once
 from ticklake.plans import dashboard as dash
 from ticklake.schema import (
@@ -25,8 +25,9 @@ from ticklake.schema import (
     WINDOW_LOG_SCHEMA,
 )
 from ticklake.session import table_name, work_dir
+from ticklake.sources.compaction import compact_table
 from ticklake.sources.sql import run_sql
-from ticklake.sources.tables import read_named, read_output, read_raw_files, read_ticks, spread, table_path
+from ticklake.sources.tables import ensure_table, read_named, read_output, read_raw_files, read_ticks, spread, table_path
 from ticklake.sources.topic import read_capture_stream
 from ticklake.streaming.ingest import republish
 from ticklake.streaming import ingest, inspect, latest, storage, windowed
@@ -307,3 +308,42 @@ def message_inspect(spark: SparkSession, folder: str) -> DataFrame:
 def newest_tick(spark: SparkSession, folder: str) -> DataFrame:
     """The single newest stored tick."""
     return newest_row(_ticks(spark, folder))
+
+
+def question_price_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Price when asked, price a day earlier and the change, for every coin a question names."""
+    return questions.question_price_moves(
+        read_named(spark, folder, QUESTIONS), read_named(spark, folder, COINS), _ticks(spark, folder)
+    )
+
+
+def clean_tick_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned ticks to a table of their own and the unusable rows to quarantine;
+    returns the cleaned table."""
+    base = work_dir(spark, "clean_ticks")
+    cleaning.unusable_ticks(_ticks(spark, folder)).write.parquet(f"{base}/quarantine")
+    cleaning.clean_ticks(_ticks(spark, folder)).write.parquet(f"{base}/ticks")
+    return spark.read.parquet(f"{base}/ticks")
+
+
+def compact_tick_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the stored ticks as a table, compact it, and return its rows in time order.
+
+    The files under `folder` stay as they are; the table reads from the new ones.
+    """
+    base = work_dir(spark, "compact_ticks")
+    table = table_name(base)
+    ensure_table(spark, table, location=table_path(folder, TICKS))
+    compact_table(spark, table, f"{base}/ticks")
+    return chronological(spark.table(table))
+
+
+def quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each requested coin was quoted, and how old its quotes were."""
+    return quotes.quote_coverage(_responses(spark, folder))
+
+
+def volume_volatility_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's volume and volatility charts over the newest 200 ticks, in time order."""
+    rows = series(dash.dashboard_rows(_ticks(spark, folder)), "volume", "volatility")
+    return chronological(rows).withColumnRenamed("clock", "label").select("timestamp", "label", "symbol", "volume", "volatility")

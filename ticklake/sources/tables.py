@@ -37,6 +37,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def has_commit_log(spark: SparkSession, table: str) -> bool:
+    """Whether the folder of a catalog table holds the commit log of a streaming file sink."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return _is_dir(spark, f"{described.data_type}/_spark_metadata")
+
+
 def read_raw_files(
     spark: SparkSession, location: str, file_glob: str = "*.parquet", schema: StructType | None = None
 ) -> DataFrame:
