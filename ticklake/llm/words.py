@@ -7,7 +7,7 @@ bytes of a whole column at once, without making Python strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -125,16 +125,27 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def read_words(column: pa.Array, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Iterator[Words]:
+def latin_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to A-Z, a-z or the characters U+00C0 to U+00FF, the two-byte ones from C3 on."""
+    lead = data == 0xC3
+    inside = lead | ~NOT_LETTERS[data] & (data < 128)
+    inside[1:] |= lead[:-1]
+    return inside
+
+
+def read_words(
+    column: pa.Array, lower: bool = False, separator: np.ndarray = _SEPARATOR, letters: Callable[[np.ndarray], np.ndarray] | None = None
+) -> Iterator[Words]:
     """Words of whole texts, a slice at a time.
 
-    `lower` turns A-Z into a-z first. `separator` tells for each byte value whether it parts words.
+    `lower` turns A-Z into a-z first. `separator` tells for each byte value whether it parts words;
+    `letters`, if given, tells instead which bytes of a text belong to words.
     """
     for first, piece, bounds in text_slices(column):
         if lower:
             piece = LOWER[piece]
         inside = np.zeros(len(piece) + 2, bool)
-        inside[1:-1] = ~separator[piece]
+        inside[1:-1] = letters(piece) if letters else ~separator[piece]
         begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
         cuts = bounds[1:-1]
         cuts = cuts[inside[cuts] & inside[cuts + 1]]  # words that meet where one text ends
