@@ -1,7 +1,7 @@
 WITH named AS (
   SELECT DISTINCT question_id, asked_at, coin_id, symbol
   FROM analyst_questions, (SELECT coin_id, symbol, unnest([lower(display_name), lower(symbol)]) AS name FROM coins)
-  WHERE name <> '' AND contains(lower(question), name) AND regexp_matches(lower(question), '(^|[^\p{L}\p{Nd}-])' || regexp_escape(name) || '($|[^\p{L}\p{Nd}-])')
+  WHERE name <> '' AND CASE WHEN contains(lower(question), name) THEN regexp_matches(lower(question), '(^|[^\p{L}\p{Nd}-])' || regexp_escape(name) || '($|[^\p{L}\p{Nd}-])') END
 ), known AS (
   SELECT symbol, timestamp, max(price) AS price FROM price_ticks
   WHERE symbol IS NOT NULL AND timestamp IS NOT NULL AND isfinite(price) GROUP BY ALL
