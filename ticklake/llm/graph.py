@@ -26,26 +26,27 @@ def components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in the two columns of `links`; component is the smallest id.
 
     Links may repeat and may join an id to itself; links with a null are ignored. No link gives no
-    row. Each round is written to the shared folder and read again, and a node with very many links is no single
-    task's load: sums run before the shuffle, and the joins can be split.
+    row. The links, and the edges of each round, are written to the shared folder and read again, so what
+    `links` was made from may be gone afterwards. A node with very many links is no single task's load: sums
+    run before the shuffle, and the joins can be split.
     """
     a, b = (F.col(f"`{name}`") for name in links.columns)
     links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(a.isNotNull() & b.isNotNull())
-    alone = links.where("high = low").select("high").distinct()
     folder, spark, written = work_dir(links.sparkSession, "links"), links.sparkSession, 0
 
     def settled(edges: DataFrame) -> tuple[DataFrame, tuple]:
         """Write a round's edges once; their number and the sum of their hashes tell rounds apart."""
         nonlocal written
         written += 1
-        edges.write.parquet(f"{folder}/{written}")
+        edges.distinct().write.parquet(f"{folder}/{written}")
         edges = spark.read.parquet(f"{folder}/{written}")
-        return edges, edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        sums = edges.where("high > low").agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")))
+        return edges, sums.first()
 
-    edges, after = settled(links.where("high > low").distinct())
-    before = None
+    links, after = settled(links)
+    alone, edges, before = links.where("high = low").select("high"), links.where("high > low"), None
     while before != after and after[0]:
         before = after
-        edges, after = settled(_small_star(_large_star(edges)).distinct())
+        edges, after = settled(_small_star(_large_star(edges)))
     found = edges.unionAll(edges.select("low", "low")).unionAll(alone.select("high", "high")).toDF("id", "component")
     return found.groupBy("id").agg(F.min("component").alias("component"))

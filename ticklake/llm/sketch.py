@@ -7,6 +7,7 @@ estimates rise; callers stay right and only have more candidates left to check.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -96,12 +97,12 @@ def count_keys(
         for cells, counts in zip(parts["cells"].to_pylist(), parts["counts"].to_pylist()):
             total[np.frombuffer(cells, np.uint16)] += np.frombuffer(counts, np.uint8)
         kept = np.packbits(total >= at_least, bitorder="little") if at_least else total
-        return pa.table({"block": parts["block"][:1], "kept": pa.array([kept.tobytes()], pa.binary())})
+        return pa.table({"block": parts["block"][:1], "kept": pa.array([zlib.compress(kept.tobytes(), 1)], pa.binary())})
 
     merged = data.mapInArrow(count, _COUNTS).groupBy("block").applyInArrow(merge, "block int, kept binary")
     size = (rows << bits) // 8 if at_least else rows << bits
     table = np.zeros(size, np.uint8 if at_least else np.uint32)
     step = (1 << BLOCK_BITS) // 8 if at_least else 1 << BLOCK_BITS
     for block, kept in merged.collect():  # as many rows as blocks, whatever the data
-        table[block * step : (block + 1) * step] = np.frombuffer(kept, table.dtype)
+        table[block * step : (block + 1) * step] = np.frombuffer(zlib.decompress(kept), table.dtype)
     return CountMin(table, rows, bits)
