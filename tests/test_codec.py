@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.codec import decode_ticks, encode_ticks, parse_any_json, utf8_text
 from ticklake.functions.timeparse import format_event_time, parse_event_time
 from ticklake.schema import TICK_SCHEMA
+from ticklake.session import setting
 
 
 def decode_one(spark, value):
@@ -103,3 +104,21 @@ def test_encode_decode_round_trip(spark, rows):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
 
     assert sorted(map(key, back), key=repr) == sorted(map(key, rows), key=repr)
+
+
+def test_types_are_judged_by_the_json_value(spark):
+    got = decode_one(spark, b'{"event_time":7,"symbol":5,"price":NaN,"volume":true,"source":{"a":"b"},"x":{"price":"x"}}')
+    assert (got.event_time, got.symbol, got.volume, got.source) == (None, None, None, None) and math.isnan(got.price)
+
+
+def test_text_after_the_message_makes_it_invalid(spark):
+    for rest in (b" x", b"] x", b"}", b",{}", b'{"symbol":"B"}'):
+        assert decode_one(spark, b'{"symbol":"A"}' + rest).symbol is None
+    assert decode_one(spark, b' {"symbol":"A"} \n').symbol == "A"
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    rows = spark.createDataFrame([('{"a":1,"a":[2]}',), ('{"a":1} x',), ("[1] 2",)], "raw string")
+    with setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        parsed = rows.select(F.to_json(parse_any_json(F.col("raw")))).collect()
+    assert [r[0] for r in parsed] == ['{"a":[2]}', None, None]

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.timeparse import parse_event_time
-from ticklake.schema import TICK_FIELDS, TICK_SCHEMA
+from ticklake.schema import TICK_FIELDS
 
+END = "end-of-message-5f1c"  # marks where a message must end
 # Strict JSON apart from the non-finite number literals.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
@@ -28,24 +29,27 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _quoted_field(raw: Column, field: str) -> Column:
-    return raw.rlike(r'"' + field + r'"\s*:\s*"')
+def _closed(raw: Column, end: str) -> Column:
+    """A JSON array of the value in `raw` and `end`, so that text after the value shows."""
+    return F.concat(F.lit("["), raw, F.lit(f",{end}]"))
+
+
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def _number(value: Column) -> Column:
+    number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    return F.when(number, F.try_variant_get(value, "$", "double"))
 
 
 def decode_json_ticks(raw: Column) -> list[Column]:
     """The five tick fields parsed from JSON text, as named columns."""
-    parsed = F.from_json(raw, TICK_SCHEMA, JSON_OPTIONS)
-    out = []
-    for name in TICK_FIELDS:
-        field = parsed.getField(name)
-        if name in ("price", "volume"):
-            # from_json reads the quoted strings "NaN" / "Infinity" as numbers; the rule
-            # is that a quoted value is never a number. Only non-finite results need the
-            # (rare, regex) check.
-            non_finite = F.isnan(field) | (F.abs(field) == F.lit(float("inf")))
-            field = F.when(non_finite & _quoted_field(raw, name), F.lit(None).cast("double")).otherwise(field)
-        out.append(field.alias(name))
-    return out
+    fields = ", ".join(f"{name} variant" for name in TICK_FIELDS)
+    parsed = F.from_json(_closed(raw, f'{{"source":"{END}"}}'), f"array<struct<{fields}>>", JSON_OPTIONS)
+    whole = (F.size(parsed) == 2) & (_text(F.get(parsed, 1).getField("source")) == END)
+    message = F.when(whole, F.get(parsed, 0))
+    return [(_number if name in ("price", "volume") else _text)(message.getField(name)).alias(name) for name in TICK_FIELDS]
 
 
 def decode_ticks(records: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -103,8 +107,13 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def parse_any_json(raw: Column) -> Column:
-    """JSON text of any shape as a VARIANT, accepting NaN and Infinity; NULL when invalid."""
-    return F.from_json(raw, "variant", JSON_OPTIONS)
+    """JSON text of any shape as a VARIANT, accepting NaN and Infinity; NULL when invalid.
+
+    Text after the value makes it invalid. An object with a repeated key is invalid too, unless the
+    session sets `spark.sql.variant.allowDuplicateKeys`; then the last value counts.
+    """
+    parsed = F.from_json(_closed(raw, f'"{END}"'), "array<variant>", JSON_OPTIONS)
+    return F.when((F.size(parsed) == 2) & (_text(F.get(parsed, 1)) == END), F.get(parsed, 0))
 
 
 def finite_or_null(c: Column) -> Column:

@@ -24,7 +24,7 @@ from ticklake.schema import (
     STORED_TICK_SCHEMA,
     WINDOW_LOG_SCHEMA,
 )
-from ticklake.session import table_name, work_dir
+from ticklake.session import setting, table_name, work_dir
 from ticklake.sources.compaction import compact_table
 from ticklake.sources.sql import run_sql
 from ticklake.sources.tables import ensure_table, read_named, read_output, read_raw_files, read_ticks, spread, table_path
@@ -294,13 +294,9 @@ def message_inspect(spark: SparkSession, folder: str) -> DataFrame:
     """Every captured message as raw text and schemaless JSON, via a stream."""
     base = work_dir(spark, "message_inspect")
     view = inspect.inspect_messages(_message_stream(spark, folder))
-    query = (
-        view.writeStream.format("parquet")
-        .option("path", f"{base}/out")
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = view.writeStream.format("parquet").option("path", f"{base}/out").option("checkpointLocation", f"{base}/checkpoint")
+    with setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return read_output(spark, f"{base}/out", view.schema)
 
