@@ -1,4 +1,4 @@
-"""Indicators: hand-worked series, and the bucketed form against a plain-Python model."""
+"""Indicators: hand-worked series, and the form cut into parts against a plain-Python model."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ticklake.operators.indicators import _history_stats, add_indicators, full_history_indicators
+from ticklake.operators.indicators import _in_parts, _order_cols, _prepare, add_indicators, full_history_indicators
 from ticklake.schema import STORED_TICK_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
@@ -49,10 +49,10 @@ def column(rows, i):
     return [r6(r[i]) for r in rows]
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_worked_series(spark, bucketed):
+@pytest.mark.parametrize("cut", [False, True])
+def test_worked_series(spark, cut):
     df = ticks(spark)
-    out = full_history_indicators(df, bucket_seconds=4) if bucketed else add_indicators(df)
+    out = full_history_indicators(df, target_rows=4) if cut else add_indicators(df)
     got = by_symbol(out)
     assert column(got["A"], 1) == [None, 0.02, -0.009804, 0.039604, 0.047619, -0.1, 0.0]
     assert column(got["A"], 0) == [None, None, None, None, 103.6, 103.4, 102.8]
@@ -65,10 +65,10 @@ def test_worked_series(spark, bucketed):
     assert column(got["N"], 2) == [None] * 8 + [0.008239]
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_pad_fills_returns(spark, bucketed):
+@pytest.mark.parametrize("cut", [False, True])
+def test_pad_fills_returns(spark, cut):
     df = ticks(spark)
-    out = full_history_indicators(df, fill="pad", bucket_seconds=4) if bucketed else add_indicators(df, fill="pad")
+    out = full_history_indicators(df, fill="pad", target_rows=4) if cut else add_indicators(df, fill="pad")
     got = by_symbol(out)
     assert column(got["N"], 2) == [None] * 5 + [0.040195, 0.036792, 0.009589, 0.008239]
     assert column(got["N"], 1)[2] == 0.0
@@ -116,7 +116,7 @@ def close(a, b):
 
 @pytest.mark.parametrize("pad", [False, True])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_bucketed_equals_model_on_random_gappy_series(spark, pad, seed):
+def test_parts_equal_model_on_random_gappy_series(spark, pad, seed):
     rnd = random.Random(seed)
     rows = []
     for sym, n_rows in (("HOT", 400), ("COLD", 30), ("RARE", 3)):
@@ -132,8 +132,8 @@ def test_bucketed_equals_model_on_random_gappy_series(spark, pad, seed):
     ] + [(None, None, 1.0, 1.0, "test", T0), (None, "HOT", 1.0, 1.0, "test", None)]
     df = spark.createDataFrame(data, STORED_TICK_SCHEMA)
     want = model(rows, pad=pad)
-    for width in (16, 64, 1024):
-        got = full_history_indicators(df, fill="pad" if pad else None, bucket_seconds=width)
+    for target in (3, 20, 150):
+        got = full_history_indicators(df, fill="pad" if pad else None, target_rows=target)
         assert got.count() == len(rows)
         for sym, expected in want.items():
             rows_got = [
@@ -145,7 +145,7 @@ def test_bucketed_equals_model_on_random_gappy_series(spark, pad, seed):
                 other = grouped(expected)[key]
                 assert len(values) == len(other)
                 for a, b in zip(values, other):
-                    assert all(close(x, y) for x, y in zip(a, b)), (sym, width, key, values, other)
+                    assert all(close(x, y) for x, y in zip(a, b)), (sym, target, key, values, other)
 
 
 def grouped(rows):
@@ -157,7 +157,7 @@ def grouped(rows):
 
 
 @pytest.mark.parametrize("pad", [False, True])
-def test_auto_buckets_equal_plain_windows(spark, sf001, pad):
+def test_parts_equal_plain_windows(spark, sf001, pad):
     ticks = spark.read.parquet(f"{sf001}/price_ticks.parquet")
     fill = "pad" if pad else None
     split = full_history_indicators(ticks, fill=fill, target_rows=300)
@@ -169,7 +169,7 @@ def test_auto_buckets_equal_plain_windows(spark, sf001, pad):
 
 
 @pytest.mark.parametrize("pad", [False, True])
-def test_collapsed_copies_equal_plain_windows(spark, pad):
+def test_copies_equal_plain_windows(spark, pad):
     # A copy group holding most of one symbol's rows, plus copies of a null price.
     rows = []
     for i in range(40):
@@ -183,28 +183,32 @@ def test_collapsed_copies_equal_plain_windows(spark, pad):
     df = spark.createDataFrame(rows, STORED_TICK_SCHEMA)
     fill = "pad" if pad else None
     plain = add_indicators(df, fill=fill)
-    for width in (4, 64):
-        got = full_history_indicators(df, fill=fill, bucket_seconds=width, copies="collapse", chunk_rows=300)
+    for target in (40, 700):
+        got = full_history_indicators(df, fill=fill, target_rows=target)
         rounded = [F.round(c, 9).alias(c) for c in ("sma", "ret", "volatility")]
         cols = ["event_time", "symbol", "price", "volume", "source", "timestamp"]
         assert got.count() == plain.count()
         assert got.select(*cols, *rounded).exceptAll(plain.select(*cols, *rounded)).count() == 0
 
 
-def test_copy_heavy_input_is_detected(spark):
-    t = dt.datetime(2024, 1, 1)
-    rows = [(t.isoformat(), "HOT", 1.0, 1.0, "test", t)] * 3000 + [
-        ((t + dt.timedelta(seconds=i)).isoformat(), "HOT", float(i), 1.0, "test", t + dt.timedelta(seconds=i)) for i in range(1, 100)
-    ]
+@pytest.mark.parametrize("pad", [False, True])
+def test_a_symbol_without_prices_and_one_full_instant(spark, pad):
+    rows = [(None, "NONE", None, float(i), "test", T0 + dt.timedelta(seconds=i)) for i in range(900)]
+    rows += [(None, "ONCE", float(1 + i % 17), float(i), "test", T0) for i in range(900)]
     df = spark.createDataFrame(rows, STORED_TICK_SCHEMA)
-    stats = _history_stats(df, "symbol", "timestamp")
-    assert stats["copies"] >= 1000
-    auto = full_history_indicators(df, target_rows=1000)
-    assert auto.count() == len(rows)
-    assert "_w" not in auto.columns
-    plain = add_indicators(df)
+    fill = "pad" if pad else None
+    got, plain = (f(df, fill=fill, **kw) for f, kw in ((full_history_indicators, {"target_rows": 100}), (add_indicators, {})))
     rounded = [F.round(c, 9).alias(c) for c in ("sma", "ret", "volatility")]
-    assert auto.select("price", *rounded).exceptAll(plain.select("price", *rounded)).count() == 0
+    assert got.count() == len(rows)
+    assert got.select("symbol", "volume", *rounded).exceptAll(plain.select("symbol", "volume", *rounded)).count() == 0
+
+
+def test_no_part_grows_with_a_key_an_instant_or_copies(spark):
+    same = [(T0.isoformat(), "HOT", 1.0, 1.0, "test", T0)] * 5000
+    prepared = _prepare(spark.createDataFrame(same, STORED_TICK_SCHEMA), "symbol", "price", "timestamp")
+    order = _order_cols("timestamp", ("price", "volume"), prepared.columns)
+    sizes = [r["count"] for r in _in_parts(prepared, 10, order, "symbol").groupBy("_part").count().collect()]
+    assert sum(sizes) == 5000 and len(sizes) == 10 and max(sizes) < 1500
 
 
 def burst_ticks(spark):
@@ -221,15 +225,6 @@ def burst_ticks(spark):
     return spark.createDataFrame(rows, STORED_TICK_SCHEMA)
 
 
-def test_burst_buckets_are_found(spark):
-    from ticklake.operators.indicators import _burst_splits, _prepare
-
-    df = burst_ticks(spark)
-    prepared = _prepare(df, "symbol", "price", "timestamp").withColumn("_coarse", F.floor(F.unix_micros("timestamp") / 64_000_000))
-    hot = _burst_splits(prepared, "symbol", 200).collect()
-    assert [(r.symbol, r._k) for r in hot] == [("HOT", 16)]
-
-
 @pytest.mark.parametrize("pad", [False, True])
 def test_split_bursts_equal_plain_windows(spark, pad):
     df = burst_ticks(spark)

@@ -60,12 +60,12 @@ def test_quote_parsing_needs_no_keyed_shuffle(spark, sf001):
     assert "hashpartitioning" not in text and "rangepartitioning" not in text and "SinglePartition" not in text
 
 
-def test_history_indicators_split_hot_symbols_into_buckets(spark, sf001):
+def test_history_indicators_split_hot_symbols_into_parts(spark, sf001):
     ticks = spark.read.parquet(f"{sf001}/price_ticks.parquet")
     text = plan(full_history_indicators(ticks, target_rows=500))
-    assert "hashpartitioning(symbol" in text and "_bucket" in text
+    assert "hashpartitioning(symbol" in text and "_part" in text
 
 
-def test_history_indicators_skip_the_halo_when_no_symbol_is_hot(spark, sf001):
+def test_history_indicators_use_one_window_when_the_table_is_small(spark, sf001):
     ticks = spark.read.parquet(f"{sf001}/price_ticks.parquet")
-    assert "_bucket" not in plan(full_history_indicators(ticks, target_rows=10**9))
+    assert "_part" not in plan(full_history_indicators(ticks, target_rows=10**9))

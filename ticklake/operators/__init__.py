@@ -11,7 +11,6 @@ from ticklake.operators.aggregates import (
 )
 from ticklake.operators.indicators import (
     add_indicators,
-    choose_bucket_seconds,
     full_history_indicators,
     returns,
     sma,
@@ -22,7 +21,6 @@ from ticklake.operators.recent import chronological, newest_tick, recent, series
 
 __all__ = [
     "add_indicators",
-    "choose_bucket_seconds",
     "chronological",
     "context_text",
     "explode_quotes",

@@ -11,23 +11,20 @@ Definitions, over a symbol's rows in time order (frames count rows, not time):
 
 NaN and infinite prices count as missing. Rows with a NULL key or time are left out.
 
-`add_indicators` runs one window per symbol; it suits small inputs such as the
-dashboard's newest rows. `full_history_indicators` is the scalable form: a symbol holding
-a third of all rows would otherwise sort in a single task. It cuts each symbol's series
-into time buckets, computes the windows inside each bucket in parallel, and repairs the
-first rows of every bucket from a small "halo" set made of the first and last rows of each
-bucket, ordered per symbol. The result equals the single-window form row for row.
+`add_indicators` runs one window per symbol; it suits small inputs such as the dashboard's newest rows.
+`full_history_indicators` is the scalable form: a symbol holding a third of all rows would otherwise
+sort in a single task. It cuts the rows, ordered by symbol and time, into parts of even size, computes
+the windows inside each part, and repairs the first rows of every part from the last ones before it.
+The result equals the single-window form row for row.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.codec import finite_or_null
-from ticklake.session import checkpoint_root
+from ticklake.session import work_dir
 
 DEFAULT_TIEBREAK = ("price", "volume", "event_time", "source")
 
@@ -97,193 +94,61 @@ def volatility(ticks: DataFrame, n: int = 5, fill: str | None = None, **kw) -> D
     return add_indicators(ticks, n, fill, **kw).drop("sma", "ret")
 
 
-def _history_stats(ticks: DataFrame, key: str, time: str):
-    """One small aggregate job (combined map-side): the densest key's row count, the
-    table's time span, and the most rows any key could save by collapsing exact copies
-    (estimated with HyperLogLog, counted only where copies are a fifth of the key)."""
-    cols = [F.col(c) for c in ticks.columns]
-    per_key = (
-        ticks.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(time).alias("lo"),
-            F.max(time).alias("hi"),
-            F.approx_count_distinct(F.xxhash64(*cols)).alias("d"),
-        )
-    )
-    copies = F.col("n") - F.col("d")
-    return per_key.agg(
-        F.max("n").alias("n"),
-        ((F.unix_micros(F.max("hi")) - F.unix_micros(F.min("lo"))) / 1e6 + 1).alias("span"),
-        F.max(F.when(copies >= F.col("n") * 0.2, copies)).alias("copies"),
-    ).first()
-
-
-def _width(stats, target_rows: int, min_seconds: int = 1) -> int | None:
-    if not stats["n"] or stats["n"] <= target_rows:
-        return None
-    width = target_rows * stats["span"] / stats["n"]
-    return max(2 ** int(math.floor(math.log2(max(width, 1.0)))), min_seconds)
-
-
-def choose_bucket_seconds(
-    ticks: DataFrame,
-    target_rows: int = 2_000_000,
-    key: str = "symbol",
-    time: str = "timestamp",
-    min_seconds: int = 1,
-) -> int | None:
-    """A power-of-two bucket width that holds about `target_rows` of the densest key, or
-    None when even the densest key fits one bucket over the whole time span.
+def _in_parts(ticks: DataFrame, parts: int, order: list[Column], key: str) -> DataFrame:
+    """Rows in about even parts of the order by key and `order`, with `_part` and `_place`.
 
-    A key's density is its row count over the whole table's time span, so a handful of
-    rows close together does not pass for a hot key.
+    `_place` tells rows apart that are equal otherwise, so that no key, instant or group of copies is too
+    large to be cut. The parts are written once, since all later steps have to see the same ones.
     """
-    return _width(_history_stats(ticks, key, time), target_rows, min_seconds)
-
-
-MAX_SPLIT_BITS = 20
+    placed = ticks.withColumn("_place", F.monotonically_increasing_id())
+    dealt = placed.repartitionByRange(parts, F.col(key), *order, F.col("_place")).withColumn("_part", F.spark_partition_id())
+    folder = f"{work_dir(ticks.sparkSession, 'indicators')}/parts"
+    dealt.write.parquet(folder)
+    return ticks.sparkSession.read.schema(dealt.schema).parquet(folder)
 
 
-def _burst_splits(df: DataFrame, key: str, target_rows: int, max_entries: int = 100_000):
-    """Hot (key, `_coarse`) buckets, those above twice `target_rows`, with a power-of-two
-    split factor `_k`; None when there are none or too many to broadcast.
-
-    Counting runs on two columns and combines map-side; the hot list is gathered on the
-    driver (at most `max_entries` rows, checked) and broadcast back as a small table.
-    """
-    counts = df.groupBy(key, "_coarse").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 2 * target_rows)
-    hot = counts.select(
-        key,
-        "_coarse",
-        F.least(
-            F.pow(F.lit(2), F.ceil(F.log2(F.col("_n") / F.lit(target_rows)))),
-            F.lit(float(2**MAX_SPLIT_BITS)),
-        ).cast("long").alias("_k"),
-    )
-    rows = hot.limit(max_entries + 1).collect()
-    if not rows or len(rows) > max_entries:
-        return None
-    return df.sparkSession.createDataFrame(rows, hot.schema)
-
-
-def _with_buckets(df: DataFrame, key: str, time: str, bucket_seconds: int, target_rows: int, split: bool) -> DataFrame:
-    """`_bucket`: the time bucket, or a time slice of it when the bucket is a burst."""
-    width = bucket_seconds * 1_000_000
-    micros = F.unix_micros(F.col(time))
-    df = df.withColumn("_coarse", F.floor(micros / F.lit(width)))
-    splits = _burst_splits(df, key, target_rows) if split else None
-    if splits is None:
-        return df.withColumn("_bucket", F.col("_coarse") * F.lit(2**MAX_SPLIT_BITS)).drop("_coarse")
-    df = df.join(F.broadcast(splits), [key, "_coarse"], "left")
-    k = F.coalesce(F.col("_k"), F.lit(1))
-    offset = (micros - F.col("_coarse") * F.lit(width)).cast("double")
-    sub = F.floor(offset * k / F.lit(float(width)))
-    return df.withColumn("_bucket", F.col("_coarse") * F.lit(2**MAX_SPLIT_BITS) + sub).drop("_coarse", "_k")
-
-
-def _collapse_copies(df: DataFrame, n: int) -> DataFrame:
-    """Exact copies as one row with a count `_m` (combined map-side), re-spread into at
-    most n+1 virtual rows `_j`; the last carries weight `_w` = the remaining copies.
-
-    Copies after the n-th have the same indicators as the n-th (same price, return 0, a
-    window of equal returns), so windows over virtual rows are exact.
-    """
-    collapsed = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
-    virtual = collapsed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.least("_m", F.lit(n + 1)) - 1)).alias("_j"))
-    return virtual.withColumn("_w", F.when(F.col("_j") == n, F.col("_m") - n).otherwise(F.lit(1)).cast("long")).drop("_m")
-
-
-def _expand(weighted: DataFrame, out_cols: list[str], chunk: int) -> DataFrame:
-    """Virtual rows back to one row per copy. The (small) table of weighted rows is cut
-    into chunks of at most `chunk` rows and dealt over the cluster before expanding, so a
-    huge copy group is produced by many tasks."""
-    checkpoint_root(weighted.sparkSession)
-    weighted = weighted.checkpoint()
-    single = weighted.filter(F.col("_w") == 1).select(*out_cols)
-    heavy = weighted.filter(F.col("_w") > 1)
-    pieces = heavy.select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_w") / chunk).cast("long") - 1)).alias("_c")
-    ).withColumn("_cw", F.least(F.lit(chunk).cast("long"), F.col("_w") - F.col("_c") * chunk))
-    spread = pieces.repartition(weighted.sparkSession.sparkContext.defaultParallelism)
-    many = spread.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_cw"))).alias("_k")).select(*out_cols)
-    return single.unionByName(many)
+def _with_carried_base(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """`_base` forward-filled over the parts: each hands its last known price of a key to those after it."""
+    last = F.max_by("_p", F.when(F.col("_p").isNotNull(), F.struct(*order)))
+    ends = df.groupBy(key, "_part").agg(last.alias("_end"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(key, "_part", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    so_far = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return df.join(carried, [key, "_part"]).withColumn("_base", F.coalesce(F.last("_p", ignorenulls=True).over(so_far), "_carried"))
 
 
 def full_history_indicators(
     ticks: DataFrame,
     n: int = 5,
     fill: str | None = None,
-    bucket_seconds: int | None = None,
     target_rows: int = 2_000_000,
     key: str = "symbol",
     value: str = "price",
     time: str = "timestamp",
     tiebreak: tuple[str, ...] = DEFAULT_TIEBREAK,
-    copies: str = "auto",
-    chunk_rows: int = 1_000_000,
-    split_bursts: bool = True,
 ) -> DataFrame:
     """Input columns plus `sma`, `ret`, `volatility` over each key's whole history.
 
-    Work is spread over (key, time bucket) groups; `bucket_seconds` defaults to a width
-    that keeps about `target_rows` rows of the densest key per bucket. When no key has
-    more than `target_rows` rows, one window per key is already balanced enough and that
-    plan (no halo pass) is used.
-
-    `copies`: `"auto"` collapses exact copies first when some key holds many of them (a
-    copy group cannot be cut by time), `"collapse"` always, `"keep"` never.
-
-    With `split_bursts`, a bucket holding more than twice `target_rows` (a burst of one key
-    in a short time) is cut into equal time slices, counted by a second small job.
+    A table of up to `target_rows` rows needs one window per key. A larger one is cut into parts of
+    about that size, whatever key, instant or copies its rows belong to (see module doc).
     """
-    if copies not in ("auto", "collapse", "keep"):
-        raise ValueError("copies must be 'auto', 'collapse' or 'keep'")
-    collapse = copies == "collapse"
-    if bucket_seconds is None or copies == "auto":
-        stats = _history_stats(ticks, key, time)
-        collapse = collapse or (copies == "auto" and (stats["copies"] or 0) >= min(target_rows, stats["n"] or 0) > 0)
-        if bucket_seconds is None:
-            bucket_seconds = _width(stats, target_rows)
-            if bucket_seconds is None and not collapse:
-                return add_indicators(ticks, n, fill, key, value, time, tiebreak)
-            bucket_seconds = bucket_seconds or 2**40
+    parts = ticks.count() // target_rows + 1
+    if parts == 1:
+        return add_indicators(ticks, n, fill, key, value, time, tiebreak)
     out_cols = ticks.columns + ["sma", "ret", "volatility"]
-    df = _with_buckets(_prepare(ticks, key, value, time), key, time, bucket_seconds, target_rows, split_bursts)
     order = _order_cols(time, tiebreak, ticks.columns)
-    carried = ["_w"] if collapse else []
-    if collapse:
-        df = _collapse_copies(df, n)
-        order = order + [F.col("_j")]
-
-    # Pass 1: inside each bucket.
-    w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    df = _with_base(df, w, "_p", fill)
-    df = df.withColumns(
-        {
-            "_rn": F.row_number().over(w),
-            "_rows": F.count(F.lit(1)).over(whole),
-            # Leading rows with no known price yet: in pad mode their filled value comes
-            # from earlier buckets, so they and the n rows after them need the halo.
-            "_lead": F.count(F.when(F.col("_base").isNull(), 1)).over(whole) if fill == "pad" else F.lit(0),
-        }
-    )
-    inside = _with_indicators(df, w, n)
-    head = F.col("_rn") <= F.col("_lead") + n
+    df = _in_parts(_prepare(ticks, key, value, time), parts, order, key)
+    order = order + [F.col("_place")]
+    w = Window.partitionBy(key, "_part").orderBy(*order)
+    df = _with_carried_base(df, key, order) if fill == "pad" else _with_base(df, w, "_p", fill)
+
+    # Inside each part; the first n rows of a key lack those before them.
+    rows = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    inside = _with_indicators(df.withColumns({"_rn": F.row_number().over(w), "_rows": rows}), w, n)
+    head = F.col("_rn") <= n
     tail = F.col("_rows") - F.col("_rn") < n
 
-    settled = inside.filter(~head).select(*out_cols, *carried)
-
-    # Pass 2: the halo, a few rows per bucket, one window per key in bucket order. Every
-    # head row finds its n predecessors here, and the last row of each earlier bucket
-    # carries its forward-filled price.
-    halo = inside.filter(head | tail).select(
-        *ticks.columns, *carried, "_p", "_bucket", "_rn", F.col("_base").alias("_inner"), head.alias("_head")
-    )
-    wh = Window.partitionBy(key).orderBy("_bucket", "_rn")
-    halo = _with_base(halo, wh, "_inner", fill)
-    repaired = _with_indicators(halo, wh, n).filter(F.col("_head")).select(*out_cols, *carried)
-    result = settled.unionByName(repaired)
-    return _expand(result, out_cols, chunk_rows) if collapse else result
+    # The ends of all parts, at most 2 n rows of a key from each, put together in order.
+    ends = inside.filter(head | tail).drop("sma", "_prev", "ret", "volatility")
+    repaired = _with_indicators(ends, Window.partitionBy(key).orderBy("_part", "_rn"), n).filter(head)
+    return inside.filter(~head).select(*out_cols).unionByName(repaired.select(*out_cols))
