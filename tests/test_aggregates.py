@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ticklake.operators.aggregates import context_text, latest_prices, market_context, mean_prices, watchlist, windowed_avg
+from ticklake.operators.aggregates import context_text, latest_prices, market_context, mean_prices, price_bars, watchlist, windowed_avg
 from ticklake.operators.recent import recent
 from ticklake.schema import COIN_SCHEMA, STORED_TICK_SCHEMA
 
@@ -85,3 +85,11 @@ def test_windowed_average_ieee(spark):
     assert got[(at(30), None)] == 1.0
     assert got[(at(60), "A")] is None
     assert len(got) == 4
+
+
+def test_price_bars(spark):
+    rows = [("A", 5, 3.0), ("A", 1, 2.0), ("A", 9, 1.0), ("A", 7, 9.0), ("A", 0, NAN), ("A", 3600, 4.0), ("B", 2, float("inf")), ("B", 3, None), (None, 1, 1.0)]
+    data = [(None, symbol, price, 0.0, "test", at(s)) for symbol, s, price in rows] + [(None, "A", 5.0, 0.0, "test", None)]
+    got = {(r.symbol, r.bar_start): tuple(r)[2:] for r in price_bars(spark.createDataFrame(data, STORED_TICK_SCHEMA)).collect()}
+    inf = float("inf")
+    assert got == {("A", at(0)): (2.0, 9.0, 1.0, 1.0, 4), ("A", at(3600)): (4.0, 4.0, 4.0, 4.0, 1), ("B", at(0)): (inf, inf, inf, inf, 1)}

@@ -98,3 +98,20 @@ def market_context(ticks: DataFrame, decimals: int = 2) -> DataFrame:
     """The analyst's context block over all given ticks: mean prices of priced symbols."""
     means = mean_prices(ticks).filter(F.col("n_prices") > 0)
     return context_text(means, decimals)
+
+
+def price_bars(ticks: DataFrame, duration: str = "1 hour", time: str = "timestamp") -> DataFrame:
+    """Open, high, low and close price of each symbol per tumbling window, for candlestick charts.
+
+    Rows need a symbol, a time and a known price. Of several prices at a bar's first or last instant any
+    may be its open or close.
+    """
+    priced = ticks.filter(F.col("symbol").isNotNull() & F.col(time).isNotNull() & known_price(F.col("price")))
+    bars = priced.groupBy("symbol", F.window(time, duration).alias("_bar")).agg(
+        F.min_by("price", time).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", time).alias("close"),
+        F.count(F.lit(1)).alias("n_prices"),
+    )
+    return bars.select("symbol", F.col("_bar.start").alias("bar_start"), "open", "high", "low", "close", "n_prices")

@@ -343,3 +343,8 @@ def volume_volatility_series(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's volume and volatility charts over the newest 200 ticks, in time order."""
     rows = series(dash.dashboard_rows(_ticks(spark, folder)), "volume", "volatility")
     return chronological(rows).withColumnRenamed("clock", "label").select("timestamp", "label", "symbol", "volume", "volatility")
+
+
+def price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly open, high, low and close price of every symbol."""
+    return aggregates.price_bars(_ticks(spark, folder))
