@@ -1,9 +1,11 @@
 """Documents that hold a benchmark item, with up to a quarter of its words edited.
 
-Words are runs of letters in lower case. An item that may have k edits is cut into k + 1 pieces, so
-at least one piece stands unedited in every document that holds the item. The first words of each
-piece are its key, and documents are searched for the keys at every word, so no match is missed.
-Then the item's whole width is compared by exact edit distance around the place of the match.
+Words are runs of letters in lower case. A random walk over words, whose next step depends on the
+word it stands on, turns edit distance into Hamming distance: after an edit, two walks soon fall in
+step again. So texts within few edits agree at most steps of a walk, and a few sampled steps make a
+key that they are likely to share. Walks start at every word of items and documents, and sample steps
+from a window sized by the item. Several walks, each with its own coins and samples, reach the target
+recall. Then the item's whole width is compared by exact edit distance around each match.
 """
 
 from __future__ import annotations
@@ -16,35 +18,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.sketch import CountMin, count_keys
-from ticklake.llm.words import NOT_LETTERS, Words, read_words, window_hashes
-
-SHORTEST = 8
-KEY_WORDS = 3
+from ticklake.llm.words import NOT_LETTERS, Words, mix, read_words
+
+SHORTEST = 4
+EXACT_BELOW = 8
+WALKS = 8
+SAMPLES = 4
+LONGEST_WINDOW = 64
+PERIOD = 8
 BAND = 8
 SIMILARITY = 0.75
-FILTER_BITS = 24
+FILTER_BITS = 25
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 RESULT = "doc_id long, item_id long, first_word long, edits long, similarity double"
 
 
-def key_sizes(similarity: float) -> range:
-    """Numbers of words that keys can have; only the pieces of short items have fewer than KEY_WORDS."""
-    return range(max(1, min(KEY_WORDS, int(SHORTEST / ((1 - similarity) * SHORTEST + 1)))), KEY_WORDS + 1)
-
-
-def piece_keys(words: Words, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """First word and key of each piece of each item."""
-    pieces = ((1 - similarity) * words.counts).astype(np.int64) + 1
-    pieces[words.counts < SHORTEST] = 0
-    item = np.repeat(np.arange(len(pieces)), pieces)
-    piece = np.arange(len(item)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    first = words.text_word[item] + piece * words.counts[item] // pieces[item]
-    size = np.minimum(KEY_WORDS, words.counts[item] // pieces[item])
-    starts, keys = [], []
-    for n in key_sizes(similarity):
-        at, key = window_hashes(words, n)
-        chosen = np.isin(at, first[size == n])
-        starts.append(at[chosen])
-        keys.append(key[chosen])
+def window_sizes(counts: np.ndarray) -> np.ndarray:
+    """Words in the windows of items with these numbers of words: a power of two, at most LONGEST_WINDOW.
+
+    An item that may be edited has windows of at most three quarters of its words, so that it has several.
+    """
+    room = np.where(counts < EXACT_BELOW, counts, counts * 3 // 4)
+    return np.minimum(2 ** np.floor(np.log2(np.maximum(room, 1))).astype(np.int64), LONGEST_WINDOW)
+
+
+def _sampled_steps(size: int, walk: int) -> list[int]:
+    """Steps whose words make the key of a window; a walk moves on at every second step on average."""
+    steps = size if size < EXACT_BELOW else size * 3 // 2  # short windows must not look past an item's end
+    return sorted(np.random.default_rng([size, walk]).choice(steps, min(SAMPLES, steps), replace=False).tolist())
+
+
+def walk_keys(hashes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each walk and window size: the size, and the key of the window that starts at each word.
+
+    The coins of a word repeat every PERIOD steps, so that the walks from all words share their way.
+    A walk stays on the place behind the last word.
+    """
+    n = len(hashes)
+    word = np.r_[hashes, np.uint64(0)]
+    for walk in range(WALKS):
+        coins = (mix(word, 100 + walk) >> np.uint64(64 - PERIOD)).astype(np.uint8)
+        coins[coins == 0] = 1  # or a walk would never leave the word
+        coins[n] = 0
+        after = [np.arange(n + 1, dtype=np.int32)]
+        for step in range(PERIOD):
+            after.append(after[-1] + (coins >> np.uint8(step) & np.uint8(1))[after[-1]])
+        reached = [word[at] for at in after[:PERIOD]]
+        periods = [after[0]]
+        for size in sizes:
+            key = np.full(n + 1, size, np.uint64)
+            for step in _sampled_steps(size, walk):
+                while len(periods) <= step // PERIOD:
+                    periods.append(after[PERIOD][periods[-1]])
+                key = (key + reached[step % PERIOD][periods[step // PERIOD]]) * _STEP
+                key ^= key >> np.uint64(32)
+            yield size, key[:n] + np.uint64(walk)
+
+
+def item_keys(words: Words, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and key of each window of each item, for all walks."""
+    size = window_sizes(words.counts)
+    size[words.counts < shortest] = 0
+    starts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for text in np.flatnonzero(size):
+        first, last = words.text_word[text : text + 2]
+        for n, key in walk_keys(words.hash[first:last], [int(size[text])]):
+            starts.append(np.arange(first, last - n + 1))
+            keys.append(key[: last - first - n + 1])
     return np.concatenate(starts), np.concatenate(keys)
 
 
@@ -65,57 +105,71 @@ def _rows(found: list[tuple], kinds: list[pa.DataType], names: list[str]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, kinds)], names=names)
 
 
-def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def find_items(
+    docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, shortest: int = SHORTEST
+) -> DataFrame:
     """(doc_id, item_id, first_word, edits, similarity) of every item found in a document.
 
-    Similarity is 1 - edits / words of the item. Reads `doc_id` and `text`, `item_id` and `text`.
-    Null and empty texts hold nothing; items of fewer than SHORTEST words are not looked for, as
-    they occur by chance. Rows that share a doc_id count as one document, null ids too. Each item
-    is reported once for each document, at its closest place.
+    Similarity is 1 - edits / words of the item. Items of fewer than EXACT_BELOW words must stand unedited,
+    and those of fewer than `shortest` words are not looked for, as such phrases occur by chance. Reads
+    `doc_id` and `text`, `item_id` and `text`. Null and empty texts hold nothing. Rows that share a
+    doc_id count as one document, null ids too. Each item_id is reported once for each document, at its
+    closest place.
     """
     sc = docs.sparkSession.sparkContext
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
+    items = items.distinct().withColumn("item", F.xxhash64("item_id", "text"))
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
-            yield piece_keys(words, similarity)[1]
+            yield item_keys(words, shortest)[1]
 
-    known = sc.broadcast(tuple(count_keys(items, keys_of, FILTER_BITS, rows=1, at_least=1)))
+    def sizes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
+                sizes = np.unique(window_sizes(words.counts[words.counts >= shortest]))
+                yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], names=["size"])
 
-    def item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sizes = sorted(row.size for row in items.mapInArrow(sizes_of, "size long").distinct().collect())  # a few powers of two
+    known = sc.broadcast(tuple(count_keys(items, keys_of, FILTER_BITS, at_least=1)))
+
+    def windows_of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
-                at, key = piece_keys(words, similarity)
+                at, key = item_keys(words, shortest)
                 text = words.text_of(at)
-                ids = batch["item_id"].take(pa.array(text + words.first_text))
-                packed = [words.hash[a:b].tobytes() for a, b in zip(words.text_word, words.text_word[1:])]
-                item = pa.array(packed, pa.binary()).take(pa.array(text))
                 offset = pa.array(at - words.text_word[text], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), ids, offset, item], names=["key", "item_id", "offset", "item"]
-                )
+                item = batch["item"].take(pa.array(text + words.first_text))
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), item, offset], names=["key", "item", "offset"])
 
-    def document_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words_of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
-                at, key = map(np.concatenate, zip(*(window_hashes(words, n) for n in key_sizes(similarity))))
-                hit = CountMin(*known.value).reached(key)
-                at, key = at[hit], key[hit]
-                text = words.text_of(at)
-                ids = batch["doc_id"].take(pa.array(text + words.first_text))
-                place = pa.array(at - words.text_word[text], pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), ids, place], names=["key", "doc_id", "place"])
+                packed = [words.hash[a:b].tobytes() for a, b in zip(words.text_word, words.text_word[1:])]
+                ids = [batch[k].slice(words.first_text, len(packed)) for k in ("item", "item_id")]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(packed, pa.binary())], names=["item", "item_id", "words"])
 
-    all_items = items.mapInArrow(item_keys, "key long, item_id long, offset long, item binary")
-    hits = docs.mapInArrow(document_keys, "key long, doc_id long, place long")
+    def windows_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, rows, bits = known.value
+        for batch in batches:
+            for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
+                for _, key in walk_keys(words.hash, sizes):
+                    at = np.flatnonzero(CountMin(table, 1, bits).reached(key))
+                    at = at[CountMin(table, rows, bits).reached(key[at])]
+                    text = words.text_of(at)
+                    ids = batch["doc_id"].take(pa.array(text + words.first_text))
+                    place = pa.array(at - words.text_word[text], pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array(key[at].view(np.int64)), ids, place], names=["key", "doc_id", "place"])
+
+    windows = items.mapInArrow(windows_of_items, "key long, item long, offset long")
+    hits = docs.mapInArrow(windows_of_documents, "key long, doc_id long, place long")
     band = F.floor((F.col("place") - F.col("offset")) / BAND).alias("band")
-    matches = hits.join(all_items.select("key", "item_id", "offset"), "key").select("doc_id", "item_id", band).distinct()
-    sizes = all_items.groupBy("item_id").agg(F.first("item").alias("item"))
+    matches = hits.join(windows, "key").groupBy("doc_id", "item").agg(F.collect_set(band).alias("bands"))
     places = (
-        matches.join(sizes, matches["item_id"].eqNullSafe(sizes["item_id"]))
+        matches.join(items.mapInArrow(words_of_items, "item long, item_id long, words binary"), "item")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(matches["item_id"], "band", "item")).alias("places"))
+        .agg(F.collect_list(F.struct("item_id", "bands", "words")).alias("places"))
         .withColumnRenamed("doc_id", "found_in")
     )
 
@@ -124,20 +178,19 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
             ids, places, found = batch["doc_id"].to_pylist(), batch["places"].to_pylist(), []
             for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
                 for i, (a, b) in enumerate(zip(words.text_word, words.text_word[1:]), words.first_text):
-                    own, best = words.hash[a:b], {}
+                    own = words.hash[a:b]
                     for place in places[i]:
-                        item = np.frombuffer(place["item"], np.uint64)
-                        slack = int(len(item) * (1 - similarity)) + 1
-                        lo = max(0, place["band"] * BAND - slack)
-                        near = own[lo : (place["band"] + 1) * BAND + len(item) + slack]
-                        if np.isin(item, near).sum() < similarity * len(item):
-                            continue  # each word that is missing costs an edit
-                        edits, end = closest_part(item, near)
-                        first = max(0, lo + end - len(item))
-                        best[place["item_id"]] = min(best.get(place["item_id"], (len(item), 0, 1)), (edits, first, len(item)))
-                    for item_id, (edits, first, size) in best.items():
-                        if edits <= (1 - similarity) * size:
-                            found.append((ids[i], item_id, first, edits, 1 - edits / size))
+                        item = np.frombuffer(place["words"], np.uint64)
+                        most = int(len(item) * (1 - similarity)) if len(item) >= EXACT_BELOW else 0
+                        best = (most + 1, 0)
+                        for band in place["bands"]:
+                            lo = max(0, band * BAND - most - 1)
+                            near = own[lo : (band + 1) * BAND + len(item) + most + 1]
+                            if np.isin(item, near, invert=True).sum() <= most:  # each word that is missing costs an edit
+                                edits, end = closest_part(item, near)
+                                best = min(best, (edits, max(0, lo + end - len(item))))
+                        if best[0] <= most:
+                            found.append((ids[i], place["item_id"], best[1], best[0], 1 - best[0] / len(item)))
             kinds = [pa.int64()] * 4 + [pa.float64()]
             yield _rows(found, kinds, ["doc_id", "item_id", "first_word", "edits", "similarity"])
 
