@@ -22,7 +22,7 @@ from ticklake.llm.words import NOT_LETTERS, Words, mix, read_words
 
 SHORTEST = 4
 EXACT_BELOW = 8
-WALKS = 8
+WALKS = 12
 SAMPLES = 4
 LONGEST_WINDOW = 64
 PERIOD = 8
@@ -43,9 +43,14 @@ def window_sizes(counts: np.ndarray) -> np.ndarray:
 
 
 def _sampled_steps(size: int, walk: int) -> list[int]:
-    """Steps whose words make the key of a window; a walk moves on at every second step on average."""
+    """Steps whose words make the key of a window, one from each of SAMPLES stretches of the walk.
+
+    A walk moves on at every second step on average, so samples close together would often be one word.
+    """
     steps = size if size < EXACT_BELOW else size * 3 // 2  # short windows must not look past an item's end
-    return sorted(np.random.default_rng([size, walk]).choice(steps, min(SAMPLES, steps), replace=False).tolist())
+    samples = min(SAMPLES, steps)
+    place = np.arange(samples) + np.random.default_rng([size, walk]).random(samples)
+    return (place * steps / samples).astype(int).tolist()
 
 
 def walk_keys(hashes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -56,23 +61,23 @@ def walk_keys(hashes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.nd
     """
     n = len(hashes)
     word = np.r_[hashes, np.uint64(0)]
+    sampled = [(size, [_sampled_steps(size, walk) for walk in range(WALKS)]) for size in sizes]
     for walk in range(WALKS):
         coins = (mix(word, 100 + walk) >> np.uint64(64 - PERIOD)).astype(np.uint8)
         coins[coins == 0] = 1  # or a walk would never leave the word
         coins[n] = 0
-        after = [np.arange(n + 1, dtype=np.int32)]
+        after = [np.arange(n + 1)]
         for step in range(PERIOD):
-            after.append(after[-1] + (coins >> np.uint8(step) & np.uint8(1))[after[-1]])
-        reached = [word[at] for at in after[:PERIOD]]
+            after.append(after[-1] + (coins >> np.uint8(step) & np.uint8(1)).take(after[-1]))
         periods = [after[0]]
-        for size in sizes:
+        for size, steps in sampled:
             key = np.full(n + 1, size, np.uint64)
-            for step in _sampled_steps(size, walk):
+            for step in steps[walk]:
                 while len(periods) <= step // PERIOD:
-                    periods.append(after[PERIOD][periods[-1]])
-                key = (key + reached[step % PERIOD][periods[step // PERIOD]]) * _STEP
-                key ^= key >> np.uint64(32)
-            yield size, key[:n] + np.uint64(walk)
+                    periods.append(after[PERIOD].take(periods[-1]))
+                key += word.take(after[step % PERIOD].take(periods[step // PERIOD]))
+                key *= _STEP
+            yield size, (key ^ key >> np.uint64(32))[:n] + np.uint64(walk)
 
 
 def item_keys(words: Words, shortest: int) -> tuple[np.ndarray, np.ndarray]:
