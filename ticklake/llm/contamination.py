@@ -24,7 +24,7 @@ SHORTEST = 4
 EXACT_BELOW = 8
 WALKS = 12
 SAMPLES = 4
-LONGEST_WINDOW = 64
+LONGEST_WINDOW = 32
 PERIOD = 8
 BAND = 8
 SIMILARITY = 0.75
@@ -36,9 +36,9 @@ RESULT = "doc_id long, item_id long, first_word long, edits long, similarity dou
 def window_sizes(counts: np.ndarray) -> np.ndarray:
     """Words in the windows of items with these numbers of words: a power of two, at most LONGEST_WINDOW.
 
-    An item that may be edited has windows of at most three quarters of its words, so that it has several.
+    An item that may be edited has windows of at most two thirds of its words, so that it has several.
     """
-    room = np.where(counts < EXACT_BELOW, counts, counts * 3 // 4)
+    room = np.where(counts < EXACT_BELOW, counts, counts * 2 // 3)
     return np.minimum(2 ** np.floor(np.log2(np.maximum(room, 1))).astype(np.int64), LONGEST_WINDOW)
 
 
