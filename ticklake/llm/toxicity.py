@@ -23,9 +23,10 @@ SAMPLE_ROWS = 20_000
 FOLDS, FOLD = 4, 2
 THRESHOLD = 0.3
 BUCKET_BITS = 22
-TERMS = 2000
-FREQUENT_TERMS = 100
 FACTORS = 4
+FEWEST_TEXTS = 3
+APART = 3.0
+EPOCHS, BATCH = 25, 256
 
 
 def _buckets(text: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -46,26 +47,39 @@ class FactorizationMachine(NamedTuple):
         return self.bias + np.bincount(row, self.weight[term], minlength=rows) + ((sums**2).sum(axis=0) - own) / 2, sums
 
 
-def fit_factorization_machine(
-    row: np.ndarray, term: np.ndarray, label: np.ndarray, terms: int, steps: int = 300, decay: float = 1e-4
-) -> FactorizationMachine:
-    """Minimise logistic loss by Adam over all rows; `row` and `term` are distinct pairs."""
+def deviations(row: np.ndarray, term: np.ndarray, label: np.ndarray, terms: int) -> np.ndarray:
+    """How many standard deviations each term's positive rows lie from what the share of all rows gives."""
+    seen, positive = np.bincount(term, minlength=terms), np.bincount(term, label[row], minlength=terms)
+    share = label.mean() if len(label) else 0.0
+    return np.abs(positive - share * seen) / np.sqrt(seen * share * (1 - share) + 1)
+
+
+def fit_factorization_machine(row: np.ndarray, term: np.ndarray, label: np.ndarray, terms: int) -> FactorizationMachine:
+    """Minimise logistic loss by Adam over small batches; `row` and `term` are distinct pairs, ordered by row."""
     rng = np.random.default_rng(1)
     share = (label.sum() + 1) / (len(label) + 2)
-    values = np.concatenate([[np.log(share / (1 - share))], np.zeros(terms), rng.normal(0, 0.05, FACTORS * terms)])
-    first, second = np.zeros_like(values), np.zeros_like(values)
-    machine = lambda v: FactorizationMachine(float(v[0]), v[1 : terms + 1], v[terms + 1 :].reshape(FACTORS, terms))
-    for step in range(1, steps + 1):
-        model = machine(values)
-        logits, sums = model.logits(row, term, len(label))
-        error = (1 / (1 + np.exp(-logits)) - label) / len(label)
-        pulled = error[row]
-        slopes = [np.bincount(term, pulled * (s[row] - f[term]), minlength=terms) for s, f in zip(sums, model.factors)]
-        slope = np.concatenate([[error.sum()], np.bincount(term, pulled, minlength=terms), *slopes])
-        slope[1:] += decay * values[1:]
-        first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
-        values = values - 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    return machine(values)
+    bias = np.log(share / (1 - share))
+    weighed = deviations(row, term, label, terms) > APART
+    values = np.concatenate([np.zeros((1, terms)), rng.normal(0, 0.02, (FACTORS, terms))])
+    decay = np.array([1e-4] + [1e-2] * FACTORS)[:, None]
+    calm = np.array([1e-6] + [0.05] * FACTORS)[:, None]  # factors with little evidence move slowly
+    first, second, step = np.zeros_like(values), np.zeros_like(values), 0
+    bounds = np.searchsorted(row, np.arange(len(label) + 1))
+    for epoch in range(EPOCHS):
+        order, rate = rng.permutation(len(label)), 0.05 * (1 - epoch / EPOCHS)
+        for rows in np.split(order, range(BATCH, len(order), BATCH)):
+            size = np.diff(bounds)[rows]
+            own = np.repeat(np.arange(len(rows)), size)
+            used = term[np.arange(size.sum()) + np.repeat(bounds[rows] - np.cumsum(size) + size, size)]
+            logits, sums = FactorizationMachine(bias, values[0], values[1:]).logits(own, used, len(rows))
+            error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - label[rows]) / max(1, len(rows))
+            pulled, step = error[own], step + 1
+            slopes = [np.bincount(used, pulled * (s[own] - f[used]), minlength=terms) for s, f in zip(sums, values[1:])]
+            slope = np.stack([np.bincount(used, pulled, minlength=terms) * weighed, *slopes]) + decay * values
+            first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
+            values = values - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + calm)
+            bias -= 0.1 * error.sum()
+    return FactorizationMachine(float(bias), values[0], values[1:])
 
 
 class ToxicityModel(NamedTuple):
@@ -80,12 +94,15 @@ class ToxicityModel(NamedTuple):
             known = term >= 0
             pair = np.unique(row[known] * len(self.machine.weight) + term[known])
             logits, _ = self.machine.logits(*np.divmod(pair, max(1, len(self.machine.weight))), rows)
-            out.append(1 / (1 + np.exp(-logits)))
+            out.append(1 / (1 + np.exp(-np.clip(logits, -500, 500))))
         return np.concatenate(out)
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Learn from (text, label) rows; the sample is bounded, so it is gathered as term buckets."""
+    """Learn from (text, label) rows; the sample is bounded, so it is gathered as term buckets.
+
+    Whole texts count, however long; null and empty ones have no terms. An empty sample gives even odds.
+    """
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,15 +119,8 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     label = found["label"].to_numpy()
     bucket = np.concatenate([np.zeros(0, np.uint32), *sets])
     row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    seen = np.bincount(bucket, minlength=1 << BUCKET_BITS)
-    toxic = np.bincount(bucket, label[row], minlength=1 << BUCKET_BITS)
-    share = label.mean() if len(label) else 0.0
-    apart = np.abs(toxic - share * seen) / np.sqrt(seen * share * (1 - share) + 1)
-    apart[seen < 3] = 0
-    chosen = np.argsort(-apart, kind="stable")[:TERMS]
-    frequent = np.argsort(-seen, kind="stable")[:FREQUENT_TERMS]
-    chosen = np.union1d(chosen[apart[chosen] > 3], frequent[seen[frequent] > 2])
-    term_of = np.full(1 << BUCKET_BITS, -1, np.int16)
+    chosen = np.flatnonzero(np.bincount(bucket, minlength=1 << BUCKET_BITS) >= FEWEST_TEXTS)
+    term_of = np.full(1 << BUCKET_BITS, -1, np.int32)
     term_of[chosen] = np.arange(len(chosen))
     known = term_of[bucket] >= 0
     machine = fit_factorization_machine(row[known], term_of[bucket[known]].astype(np.int64), label, len(chosen))
