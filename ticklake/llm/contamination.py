@@ -22,13 +22,14 @@ from ticklake.llm.words import NOT_LETTERS, Words, mix, read_words
 
 SHORTEST = 4
 EXACT_BELOW = 8
-WALKS = 12
+WALKS = 10
 SAMPLES = 4
-LONGEST_WINDOW = 32
+LONGEST_WINDOW = 16
 PERIOD = 8
 BAND = 8
 SIMILARITY = 0.75
-FILTER_BITS = 25
+FILTER_BITS = range(20, 28)
+CHUNK = 1 << 15
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 RESULT = "doc_id long, item_id long, first_word long, edits long, similarity double"
 
@@ -71,13 +72,25 @@ def walk_keys(hashes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.nd
             after.append(after[-1] + (coins >> np.uint8(step) & np.uint8(1)).take(after[-1]))
         periods = [after[0]]
         for size, steps in sampled:
-            key = np.full(n + 1, size, np.uint64)
+            key = np.full(n + 1, size * WALKS + walk, np.uint64)
             for step in steps[walk]:
                 while len(periods) <= step // PERIOD:
                     periods.append(after[PERIOD].take(periods[-1]))
                 key += word.take(after[step % PERIOD].take(periods[step // PERIOD]))
                 key *= _STEP
-            yield size, (key ^ key >> np.uint64(32))[:n] + np.uint64(walk)
+            yield size, key[:n]
+
+
+def known_windows(hashes: np.ndarray, sizes: list[int], known: CountMin) -> tuple[np.ndarray, np.ndarray]:
+    """First word and key of each window that an item may have, taken in chunks that fit a processor's cache."""
+    starts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for first in range(0, len(hashes), CHUNK):
+        for _, key in walk_keys(hashes[first : first + CHUNK + 2 * LONGEST_WINDOW], sizes):
+            at = np.flatnonzero(CountMin(known.table, 1, known.bits).reached(key[:CHUNK]))
+            at = at[known.reached(key[at])]
+            starts.append(at + first)
+            keys.append(key[at])
+    return np.concatenate(starts), np.concatenate(keys)
 
 
 def item_keys(words: Words, shortest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,11 +146,13 @@ def find_items(
     def sizes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
-                sizes = np.unique(window_sizes(words.counts[words.counts >= shortest]))
-                yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], names=["size"])
+                counts = words.counts[words.counts >= shortest]
+                yield pa.RecordBatch.from_arrays([pa.array(window_sizes(counts)), pa.array(counts)], names=["size", "words"])
 
-    sizes = sorted(row.size for row in items.mapInArrow(sizes_of, "size long").distinct().collect())  # a few powers of two
-    known = sc.broadcast(tuple(count_keys(items, keys_of, FILTER_BITS, at_least=1)))
+    found = items.mapInArrow(sizes_of, "size long, words long").groupBy("size").agg(F.sum("words")).collect()  # a few powers of two
+    sizes = sorted(size for size, _ in found)
+    bits = int(np.clip(np.log2(32 * WALKS * sum(n for _, n in found) + 1), FILTER_BITS[0], FILTER_BITS[-1]))
+    known = sc.broadcast(tuple(count_keys(items, keys_of, bits, at_least=1)))
 
     def windows_of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,16 +171,13 @@ def find_items(
                 yield pa.RecordBatch.from_arrays([*ids, pa.array(packed, pa.binary())], names=["item", "item_id", "words"])
 
     def windows_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, rows, bits = known.value
         for batch in batches:
             for words in read_words(batch["text"], lower=True, separator=NOT_LETTERS):
-                for _, key in walk_keys(words.hash, sizes):
-                    at = np.flatnonzero(CountMin(table, 1, bits).reached(key))
-                    at = at[CountMin(table, rows, bits).reached(key[at])]
-                    text = words.text_of(at)
-                    ids = batch["doc_id"].take(pa.array(text + words.first_text))
-                    place = pa.array(at - words.text_word[text], pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array(key[at].view(np.int64)), ids, place], names=["key", "doc_id", "place"])
+                at, key = known_windows(words.hash, sizes, CountMin(*known.value))
+                text = words.text_of(at)
+                ids = batch["doc_id"].take(pa.array(text + words.first_text))
+                place = pa.array(at - words.text_word[text], pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), ids, place], names=["key", "doc_id", "place"])
 
     windows = items.mapInArrow(windows_of_items, "key long, item long, offset long")
     hits = docs.mapInArrow(windows_of_documents, "key long, doc_id long, place long")
