@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ticklake.llm.personal import learn_factors, pattern_spans, redacted, with_personal_data
+import corpus_pipeline
+from ticklake.llm.personal import learn_factors, pattern_spans, redacted, with_personal_data, without_personal_data
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -51,3 +52,20 @@ def test_every_repeat_gets_the_label(spark):
     docs = spark.createDataFrame([*filler, (1, full + part * 60), (2, part * 60 + full)], "doc_id long, text string")
     found = with_personal_data(docs, learn_factors(docs)).where("doc_id < 10").collect()
     assert [len(r.added_spans) for r in found] == [60, 60]
+
+
+def test_redaction_takes_one_pass_over_the_texts(spark):
+    """Addresses and numbers are made up for the test."""
+    texts = ["mail a.b@mail.example.com or +1 202 555 0143, again 2025550143", "ip 10.0.0.1", "", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    factors = learn_factors(docs)
+    clean = without_personal_data(docs, factors)
+    apart = with_personal_data(docs, factors).withColumn("text", redacted("text", "pattern_spans", "added_spans"))
+    assert clean.collect() == apart.select("doc_id", "text").collect()
+    assert clean._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_the_pipeline_redacts_in_one_pass(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    clean = corpus_pipeline.redact_personal_data(spark, docs, sf0001)
+    assert clean._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

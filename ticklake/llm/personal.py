@@ -17,7 +17,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -243,40 +243,66 @@ _SPANS = ArrayType(
 )
 
 
+def _finder(docs: DataFrame, factors: Factors) -> Callable[[list[str]], list[list[list[Span]]]]:
+    """A function for executors: the spans of each text that patterns find, and those the random field adds."""
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(factors))
+
+    def find(texts: list[str]) -> list[list[list[Span]]]:
+        fixed = [pattern_spans(t) for t in texts]
+        added = _added_spans(build_graph(texts, fixed), Factors(*sent.value), len(texts))
+        return [[sorted(spans) for spans in side] for side in (fixed, added)]
+
+    return find
+
+
 def with_personal_data(docs: DataFrame, factors: Factors) -> DataFrame:
     """Add `pattern_spans` and `added_spans`, each a list of (kind, start, end) in code points.
 
     Spans are ordered by kind and start. Null and empty texts have none.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tuple(factors))
+    spans_of = _finder(docs, factors)
     result = StructType([StructField("pattern_spans", _SPANS), StructField("added_spans", _SPANS)])
 
     @F.arrow_udf(result)
     def find(text: pa.Array) -> pa.Array:
-        texts = _texts(text)
-        fixed = [pattern_spans(t) for t in texts]
-        added = _added_spans(build_graph(texts, fixed), Factors(*sent.value), len(texts))
-        listed = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for k, a, b in sorted(spans)]
+        listed = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for k, a, b in spans]
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        columns = [pa.array([listed(s) for s in side], kind) for side in (fixed, added)]
+        columns = [pa.array([listed(s) for s in side], kind) for side in spans_of(_texts(text))]
         return pa.StructArray.from_arrays(columns, names=["pattern_spans", "added_spans"])
 
     found = docs.withColumn("__found", find("text"))
     return found.select("*", "__found.pattern_spans", "__found.added_spans").drop("__found")
 
 
+def _replaced(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
+    parts, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            parts += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
+    return "".join(parts) + text[at:] if parts else text
+
+
 @F.arrow_udf(StringType())
 def redacted(text: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
     """Texts with each span replaced by its kind in brackets; overlapping spans become one."""
-    out = []
-    for whole, *spans in zip(text.to_pylist(), first.to_pylist(), second.to_pylist()):
-        parts, at = [], 0
-        for span in sorted((s for side in spans for s in side), key=lambda s: (s["start"], -s["end"])):
-            if span["start"] >= at:
-                parts += [whole[at : span["start"]], f"[{span['kind'].upper()}]"]
-            at = max(at, span["end"])
-        out.append(whole if whole is None or not parts else "".join(parts) + whole[at:])
-    return pa.array(out, pa.string())
+    rows = zip(text.to_pylist(), first.to_pylist(), second.to_pylist())
+    return pa.array([_replaced(t, [(s["kind"], s["start"], s["end"]) for s in a + b]) for t, a, b in rows], pa.string())
+
+
+def without_personal_data(docs: DataFrame, factors: Factors) -> DataFrame:
+    """Replace personal data in `text` as `redacted` does, found and replaced in one pass over the texts.
+
+    With the two apart, each task would hold two Python workers.
+    """
+    spans_of = _finder(docs, factors)
+
+    @F.arrow_udf(StringType())
+    def clean(text: pa.Array) -> pa.Array:
+        rows = zip(text.to_pylist(), *spans_of(_texts(text)))
+        return pa.array([_replaced(t, [(KINDS[k], start, end) for k, start, end in a + b]) for t, a, b in rows], pa.string())
+
+    return docs.withColumn("text", clean("text"))
 
 
 def _written(spans: str) -> Column:
