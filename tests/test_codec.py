@@ -45,6 +45,12 @@ def test_invalid_utf8_is_replaced(spark):
     assert decode_ticks(df).first().symbol == "A�B"
 
 
+def test_filtered_ticks_parse_each_message_once(spark):
+    df = spark.createDataFrame([(bytearray(b'{"symbol":"A","price":1}'),)], "value binary")
+    ticks = decode_ticks(df).filter(F.col("timestamp").isNotNull() & (F.col("symbol") == "A")).select("symbol", "price")
+    assert ticks._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_event_time_grammar(spark):
     cases = {
         "2024-01-01T00:00:05": dt.datetime(2024, 1, 1, 0, 0, 5),
